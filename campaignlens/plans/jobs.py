@@ -31,7 +31,7 @@ from campaignlens.operators import timeline as time_ops
 from campaignlens.plans import reports, runs
 from campaignlens.plans.settings import ReportSettings, resolve_settings
 from campaignlens.plans.storage import new_output_dir
-from campaignlens.sources.crm import CrmTables, load_tables, table_scan
+from campaignlens.sources.crm import CrmTables, load_tables, stream_path, table_scan
 
 JOB_ON_BAD_DATE = "null"
 
@@ -563,7 +563,7 @@ def run_weekly_attrition_stream(spark: SparkSession, source: str) -> DataFrame:
     c = s.categories
     out = new_output_dir(spark, "weekly_attrition_stream")
     return run_attrition_stream(
-        t, f"{source.rstrip('/')}/taggable_logbook.parquet", out, s.campaign_id,
+        t, stream_path(source, "taggable_logbook"), out, s.campaign_id,
         c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date,
     )
 

@@ -58,6 +58,16 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(source: str, name: str) -> str:
+    """A path pattern for reading a table as a file stream.
+
+    The stream source lists a folder, so a table stored as a single file is
+    named by a one-match glob (first letter in brackets); for a table stored
+    as a folder the same pattern matches the folder.
+    """
+    return f"{source.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Project any DataFrame to a table's declared schema.
 
