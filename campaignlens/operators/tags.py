@@ -9,6 +9,7 @@ and joins the notes last, after every scoping join.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,41 +170,58 @@ def pivot_tag_flags(
     return rows.groupBy(F.col("taggable_id").alias("entity_id")).agg(*aggs)
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A tag category used as a column: its id and extra logbook columns to keep."""
+
+    category_id: int
+    extra: Mapping[str, str] = field(default_factory=dict)
+
+
 def dimension_values(
-    t: CrmTables, scope: Scope, category_id: int, value: str, extra: Mapping[str, str] | None = None
+    t: CrmTables, scope: Scope, dimensions: Mapping[str, Dimension]
 ) -> DataFrame:
-    """One row per live logbook row in scope whose tag has the category.
-
-    Columns ``campaign_id``, ``entity_id``, ``value`` (the tag name, may be NULL)
-    and any ``extra`` logbook columns renamed as given.
+    """Each person's values of several tag dimensions, from one logbook scan.
+
+    ``dimensions`` maps an output column to a ``Dimension`` (category id and
+    the logbook columns it carries). Returns one row per (campaign, person)
+    with a live tag of any listed category, and per dimension an array of
+    structs: one per live logbook row of that category, ``value`` being the
+    tag name (may be NULL) plus any extra columns. The partial aggregate
+    builds the arrays before the shuffle, and a person's arrays hold only
+    their own rows of the listed categories.
     """
-    rows = active_tags(t, scope, [category_id])
-    cols = [
-        "campaign_id",
-        F.col("taggable_id").alias("entity_id"),
-        F.col("tag_name").alias(value),
-    ]
-    for source, alias in (extra or {}).items():
-        cols.append(F.col(source).alias(alias))
-    return rows.select(*cols)
+    rows = active_tags(t, scope, sorted({d.category_id for d in dimensions.values()}))
+    aggs = []
+    for name, dim in dimensions.items():
+        fields = [F.col("tag_name").alias("value")] + [F.col(c).alias(a) for c, a in dim.extra.items()]
+        aggs.append(
+            F.collect_list(
+                F.when(F.col("tag_category_id") == F.lit(dim.category_id), F.struct(*fields))
+            ).alias(name)
+        )
+    return rows.groupBy("campaign_id", F.col("taggable_id").alias("entity_id")).agg(*aggs)
 
 
 def attach_tag_dimensions(
-    members: DataFrame, dimensions: Mapping[str, DataFrame]
+    members: DataFrame, values: DataFrame, dimensions: Mapping[str, Dimension]
 ) -> DataFrame:
     """Widen member rows by tag dimensions, keeping every combination of values.
 
-    Each dimension DataFrame has ``campaign_id``, ``entity_id`` and its value
-    column(s). A member row gets one row per combination of one value per
-    dimension, or a NULL for a dimension without rows: a chain of left outer
-    joins on (campaign, person). The rows are not deduplicated, so a tag
-    logged twice repeats rows. Every join is on the same key, so the plan
-    shuffles each side once by person and the left side keeps its
-    partitioning through the chain. A person with very many tags only makes
-    the preserved (left) side of later joins large, which adaptive execution
-    can split.
+    ``values`` is the output of ``dimension_values`` for the same
+    ``dimensions``. A member row gets one row per combination of one value
+    per dimension, or a NULL for a dimension without rows — the rows a chain
+    of left outer joins on (campaign, person) would give, tags logged twice
+    repeating rows. Here it is one left join on (campaign, person) followed
+    by one ``explode_outer`` per dimension, so the combinations are made
+    inside the task that holds the person and the logbook is shuffled once.
     """
-    out = members
-    for dim in dimensions.values():
-        out = out.join(dim, ["campaign_id", "entity_id"], "left")
+    out = members.join(values, ["campaign_id", "entity_id"], "left")
+    for name, dim in dimensions.items():
+        one = f"_{name}"
+        out = out.withColumn(one, F.explode_outer(name)).drop(name)
+        out = out.withColumn(name, F.col(f"{one}.value"))
+        for alias in dim.extra.values():
+            out = out.withColumn(alias, F.col(f"{one}.{alias}"))
+        out = out.drop(one)
     return out

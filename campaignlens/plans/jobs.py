@@ -141,13 +141,8 @@ def run_attach_tag_dimensions(spark: SparkSession, source: str) -> DataFrame:
     """Largest campaign's members widened by the seven tag dimensions."""
     t, s = _setup(spark, source)
     members = member_ops.member_rows(t, s.campaign_id).select("campaign_id", "entity_id")
-    dims = {
-        name: tag_ops.dimension_values(
-            t, s.campaign_id, cat, name, {"updated_at": "niu_updated_at"} if name == "not_in_unit" else None
-        )
-        for name, cat in s.categories.roster_dimensions().items()
-    }
-    wide = tag_ops.attach_tag_dimensions(members, dims)
+    dims = reports.roster_dimensions(s.categories)
+    wide = tag_ops.attach_tag_dimensions(members, tag_ops.dimension_values(t, s.campaign_id, dims), dims)
     return wide.select(
         "entity_id", "department", "work_area", "classification", "not_in_unit",
         timestamp_to_date("niu_updated_at").alias("niu_updated_at"), "shift", "subprocess",

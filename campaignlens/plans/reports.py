@@ -36,6 +36,7 @@ from campaignlens.operators.members import (
 from campaignlens.operators.names import dedupe_by_priority, name_variants, with_partition_count
 from campaignlens.operators.scope import Scope, as_list
 from campaignlens.operators.tags import (
+    Dimension,
     active_tags,
     attach_tag_dimensions,
     card_dates,
@@ -162,6 +163,14 @@ def hire_date_report(
 # ---------------------------------------------------------------- roster
 
 
+def roster_dimensions(categories: Categories) -> dict[str, Dimension]:
+    """The seven roster dimensions; the exit dimension keeps its row's update time."""
+    return {
+        name: Dimension(category, {"updated_at": "niu_updated_at"} if name == "not_in_unit" else {})
+        for name, category in categories.roster_dimensions().items()
+    }
+
+
 def campaign_roster_rows(
     t: CrmTables, scope: Scope, categories: Categories, on_bad_date: str = "raise"
 ) -> DataFrame:
@@ -170,11 +179,8 @@ def campaign_roster_rows(
         "campaign_id", "entity_id", "interact_id", "first_name", "last_name", "middle_name",
         "nickname", "latest_assessment_level",
     )
-    dims = {}
-    for name, category in categories.roster_dimensions().items():
-        extra = {"updated_at": "niu_updated_at"} if name == "not_in_unit" else None
-        dims[name] = dimension_values(t, scope, category, name, extra)
-    wide = attach_tag_dimensions(members, dims)
+    dims = roster_dimensions(categories)
+    wide = attach_tag_dimensions(members, dimension_values(t, scope, dims), dims)
     cards = latest_card_date(
         card_dates(t, scope, categories.authorization_card, on_bad_date), by_campaign=True
     ).withColumnRenamed("person_id", "entity_id")

@@ -18,6 +18,7 @@ from campaignlens.operators import names as name_ops
 from campaignlens.operators import tags as tag_ops
 from campaignlens.operators import timeline as time_ops
 from campaignlens.operators.members import suppress_tagged
+from campaignlens.sources.crm import CrmTables
 from helpers import assert_same_rows
 
 T0 = _dt.datetime(2024, 8, 1)
@@ -163,23 +164,37 @@ def test_weekly_exits_by_class_match_brute_force(spark, seed):
 
 
 def test_attach_tag_dimensions_keeps_every_combination(spark):
-    members = spark.createDataFrame([(1, 10), (1, 11), (1, 12)], "campaign_id BIGINT, entity_id BIGINT")
-    dept = spark.createDataFrame(
-        [(1, 10, "Pack"), (1, 10, "Ship"), (1, 12, None), (2, 11, "Other campaign")],
-        "campaign_id BIGINT, entity_id BIGINT, department STRING",
-    )
-    shift = spark.createDataFrame(
-        [(1, 10, "Day"), (1, 10, "Night"), (1, 10, "Day")],
-        "campaign_id BIGINT, entity_id BIGINT, shift STRING",
+    ts = _dt.datetime(2024, 9, 2)
+    tags = spark.createDataFrame(
+        [(1, "Pack", 1), (2, "Ship", 1), (3, None, 1), (4, "Day", 2), (5, "Night", 2), (6, "Issue", 3)],
+        "id BIGINT, name STRING, tag_category_id BIGINT",
     )
-    got = tag_ops.attach_tag_dimensions(members, {"department": dept, "shift": shift}).collect()
+    logbook = spark.createDataFrame(
+        [
+            (1, 10, 1, 1, ts, ts, None), (2, 10, 2, 1, ts, ts, None), (3, 12, 3, 1, ts, ts, None),
+            (4, 11, 1, 2, ts, ts, None), (5, 10, 4, 1, ts, _dt.datetime(2024, 9, 5), None),
+            (6, 10, 5, 1, ts, _dt.datetime(2024, 9, 6), None), (7, 10, 4, 1, ts, _dt.datetime(2024, 9, 7), None),
+            (8, 11, 6, 1, ts, ts, None), (9, 11, 4, 1, ts, ts, ts), (10, 11, 99, 1, ts, ts, None),
+        ],
+        "id BIGINT, taggable_id BIGINT, tag_id BIGINT, campaign_id BIGINT, created_at TIMESTAMP_NTZ, "
+        "updated_at TIMESTAMP_NTZ, deleted_at TIMESTAMP_NTZ",
+    ).withColumn("created_by", F.lit(None).cast("bigint"))
+    t = CrmTables.from_frames(spark, {"tags": tags, "taggable_logbook": logbook})
+    members = spark.createDataFrame([(1, 10), (1, 11), (1, 12)], "campaign_id BIGINT, entity_id BIGINT")
+    dims = {"department": tag_ops.Dimension(1), "shift": tag_ops.Dimension(2, {"updated_at": "shift_at"})}
+    values = tag_ops.dimension_values(t, 1, dims)
+    got = tag_ops.attach_tag_dimensions(members, values, dims).select(
+        "campaign_id", "entity_id", "department", "shift", F.dayofmonth("shift_at")
+    ).collect()
+    # The rows a chain of left joins on (campaign, person) gives, by hand: the
+    # deleted row, the other campaign, the unknown tag and category 3 are out.
     assert_same_rows(
         got,
         [
-            (1, 10, "Pack", "Day"), (1, 10, "Pack", "Night"), (1, 10, "Pack", "Day"),
-            (1, 10, "Ship", "Day"), (1, 10, "Ship", "Night"), (1, 10, "Ship", "Day"),
-            (1, 11, None, None),
-            (1, 12, None, None),
+            (1, 10, "Pack", "Day", 5), (1, 10, "Pack", "Night", 6), (1, 10, "Pack", "Day", 7),
+            (1, 10, "Ship", "Day", 5), (1, 10, "Ship", "Night", 6), (1, 10, "Ship", "Day", 7),
+            (1, 11, None, None, None),
+            (1, 12, None, None, None),
         ],
         "tag dimensions",
     )
