@@ -171,19 +171,30 @@ def roster_dimensions(categories: Categories) -> dict[str, Dimension]:
     }
 
 
-def campaign_roster_rows(
+def roster_inputs(
     t: CrmTables, scope: Scope, categories: Categories, on_bad_date: str = "raise"
-) -> DataFrame:
-    """The wide roster for the campaigns in scope (keeps ``campaign_id``), unsorted."""
+) -> dict[str, DataFrame]:
+    """What the roster is assembled from, each keyed by (campaign, person).
+
+    ``members`` (membership rows with names), ``values`` (the seven tag
+    dimensions as arrays, one logbook scan) and ``cards`` (latest card date).
+    """
     members = member_rows(t, scope).select(
         "campaign_id", "entity_id", "interact_id", "first_name", "last_name", "middle_name",
         "nickname", "latest_assessment_level",
     )
-    dims = roster_dimensions(categories)
-    wide = attach_tag_dimensions(members, dimension_values(t, scope, dims), dims)
+    values = dimension_values(t, scope, roster_dimensions(categories))
     cards = latest_card_date(
         card_dates(t, scope, categories.authorization_card, on_bad_date), by_campaign=True
     ).withColumnRenamed("person_id", "entity_id")
+    return {"members": members, "values": values, "cards": cards}
+
+
+def roster_from_inputs(
+    members: DataFrame, values: DataFrame, cards: DataFrame, categories: Categories
+) -> DataFrame:
+    """The wide roster rows (with ``campaign_id``) from ``roster_inputs``, unsorted."""
+    wide = attach_tag_dimensions(members, values, roster_dimensions(categories))
     wide = wide.join(cards, ["campaign_id", "entity_id"], "left")
     return wide.select(
         "campaign_id",
@@ -202,6 +213,13 @@ def campaign_roster_rows(
     )
 
 
+def campaign_roster_rows(
+    t: CrmTables, scope: Scope, categories: Categories, on_bad_date: str = "raise"
+) -> DataFrame:
+    """The wide roster for the campaigns in scope (keeps ``campaign_id``), unsorted."""
+    return roster_from_inputs(**roster_inputs(t, scope, categories, on_bad_date), categories=categories)
+
+
 def campaign_roster(
     t: CrmTables, campaign_id: int, categories: Categories, on_bad_date: str = "raise"
 ) -> DataFrame:
@@ -293,7 +311,7 @@ def name_index(t: CrmTables, campaign_id: int) -> DataFrame:
 # ---------------------------------------------------------------- attrition
 
 
-def weekly_attrition_rows(
+def attrition_facts(
     t: CrmTables,
     scope: Scope,
     card_category_id: int,
@@ -301,32 +319,65 @@ def weekly_attrition_rows(
     start_date: str | _dt.date = "2024-08-15",
     as_of: str | _dt.date | None = None,
     on_bad_date: str = "raise",
-) -> DataFrame:
-    """Weekly attrition for the campaigns in scope on a complete calendar.
+) -> dict[str, DataFrame]:
+    """What weekly attrition is counted from, keyed by campaign and person.
 
-    Exits outside the calendar are dropped before any join, since they can
-    never reach the output; first cards still consider every card.
+    ``exits``: live exit rows whose week is on the calendar (exits outside
+    it can never reach the output, so they go before any join).
+    ``first_cards``: each person's first card date, over every card.
     """
-    start = to_date_value(start_date)
-    end = to_date_value(as_of) or _dt.date.today()
+    start, end = _period(start_date, as_of)
     first_monday = start - _dt.timedelta(days=start.weekday())
     exits = exit_rows(t, scope, exit_category_id).where(
         (F.col("week_start") >= F.lit(first_monday)) & (F.col("week_start") <= F.lit(end))
     )
     cards = first_card_date(card_dates(t, scope, card_category_id, on_bad_date), by_campaign=True)
-    counts = weekly_exits_by_class(exits_with_first_card(exits, cards), ["campaign_id"])
-    if isinstance(scope, int):
-        ids = t.spark.range(1).select(F.lit(scope).cast("bigint").alias("campaign_id"))
-    else:
-        ids = t.campaigns.select(F.col("id").alias("campaign_id"))
-        if scope is not None:
-            ids = ids.where(F.col("campaign_id").isin(as_list(scope)))
-    spine = campaign_week_spine(ids, start, end)
+    return {"exits": exits, "first_cards": cards}
+
+
+def attrition_from_facts(
+    exits: DataFrame,
+    first_cards: DataFrame,
+    campaign_ids: DataFrame,
+    start_date: str | _dt.date = "2024-08-15",
+    as_of: str | _dt.date | None = None,
+) -> DataFrame:
+    """Weekly attrition rows for the campaigns in ``campaign_ids`` (a ``campaign_id``
+    column) on the complete calendar, from ``attrition_facts``."""
+    start, end = _period(start_date, as_of)
+    counts = weekly_exits_by_class(exits_with_first_card(exits, first_cards), ["campaign_id"])
+    spine = campaign_week_spine(campaign_ids, start, end)
     return fill_missing_weeks(
         spine, counts, ["signed_then_removed", "removed_without_card"], ["campaign_id"]
     )
 
 
+def _period(start_date, as_of) -> tuple[_dt.date, _dt.date]:
+    return to_date_value(start_date), to_date_value(as_of) or _dt.date.today()
+
+
+def scope_ids(t: CrmTables, scope: Scope) -> DataFrame:
+    """The campaigns of a scope as a ``campaign_id`` column (one literal row for one id)."""
+    if isinstance(scope, int):
+        return t.spark.range(1).select(F.lit(scope).cast("bigint").alias("campaign_id"))
+    ids = t.campaigns.select(F.col("id").alias("campaign_id"))
+    return ids if scope is None else ids.where(F.col("campaign_id").isin(as_list(scope)))
+
+
+def weekly_attrition_rows(
+    t: CrmTables,
+    scope: Scope,
+    card_category_id: int,
+    exit_category_id: int,
+    start_date: str | _dt.date = "2024-08-15",
+    as_of: str | _dt.date | None = None,
+    on_bad_date: str = "raise",
+) -> DataFrame:
+    """Weekly attrition for the campaigns in scope on a complete calendar."""
+    facts = attrition_facts(t, scope, card_category_id, exit_category_id, start_date, as_of, on_bad_date)
+    return attrition_from_facts(**facts, campaign_ids=scope_ids(t, scope), start_date=start_date, as_of=as_of)
+
+
 def weekly_attrition(
     t: CrmTables,
     campaign_id: int,

@@ -23,6 +23,7 @@ from campaignlens.plans.storage import (
     mark_finished,
     read_partitioned,
     run_per_campaign,
+    stage,
     write_partitioned,
 )
 from campaignlens.sources.crm import TABLE_NAMES, CrmTables, table_scan
@@ -197,21 +198,37 @@ def _campaign_ids(t: CrmTables) -> list[int]:
     return sorted(int(r["id"]) for r in t.campaigns.select("id").distinct().collect())
 
 
+def _in_batch(df: DataFrame, batch: list[int]) -> DataFrame:
+    return df.where(F.col("campaign_id").isin(batch))
+
+
 def weekly_attrition_by_campaign(
     t: CrmTables, s: ReportSettings, out: str, batch_size: int | None = 20, resume: bool = True
 ) -> DataFrame:
-    """Weekly attrition of every campaign, stored partitioned by campaign."""
+    """Weekly attrition of every campaign, stored partitioned by campaign.
+
+    The exits and first cards of all campaigns are computed in one pass over
+    the logbook and notes and staged by campaign; each batch of campaigns
+    then reads only its own staged partitions.
+    """
     c = s.categories
+    settings = {"job": "weekly_attrition", **settings_record(s)}
+    fp = fingerprint(settings)
+    facts = reports.attrition_facts(
+        t, None, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
+    )
+    staged = {name: stage(t.spark, name, df, out, fp) for name, df in facts.items()}
+    ids = reports.scope_ids(t, None)
 
     def compute(batch: list[int]) -> DataFrame:
-        rows = reports.weekly_attrition_rows(
-            t, batch, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
+        rows = reports.attrition_from_facts(
+            _in_batch(staged["exits"], batch), _in_batch(staged["first_cards"], batch),
+            _in_batch(ids, batch), s.start_date, s.as_of,
         )
         return rows.orderBy("campaign_id", "week_start")
 
-    settings = {"job": "weekly_attrition", **settings_record(s)}
     run_per_campaign(t.spark, compute, _campaign_ids(t), out, settings, batch_size, resume)
-    return read_partitioned(t.spark, out, ["campaign_id", *reports.ATTRITION_COLUMNS])
+    return read_partitioned(t.spark, out, compute([]).schema)
 
 
 def campaign_roster_by_campaign(
@@ -219,18 +236,25 @@ def campaign_roster_by_campaign(
 ) -> DataFrame:
     """The roster of every campaign, stored partitioned by campaign.
 
+    Members, tag dimensions and latest cards of all campaigns are computed in
+    one pass and staged by campaign; each batch reads its own partitions.
     Rows are range-sorted by (campaign, last name, first name) before the
     write, so a large campaign is split over many tasks and each stored file
     is in report order.
     """
+    settings = {"job": "campaign_roster", **settings_record(s)}
+    fp = fingerprint(settings)
+    inputs = reports.roster_inputs(t, None, s.categories, s.on_bad_date)
+    staged = {name: stage(t.spark, name, df, out, fp) for name, df in inputs.items()}
 
     def compute(batch: list[int]) -> DataFrame:
-        rows = reports.campaign_roster_rows(t, batch, s.categories, s.on_bad_date)
+        rows = reports.roster_from_inputs(
+            **{name: _in_batch(df, batch) for name, df in staged.items()}, categories=s.categories
+        )
         return rows.orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
 
-    settings = {"job": "campaign_roster", **settings_record(s)}
     run_per_campaign(t.spark, compute, _campaign_ids(t), out, settings, batch_size, resume)
-    return read_partitioned(t.spark, out, ["campaign_id", *reports.ROSTER_COLUMNS])
+    return read_partitioned(t.spark, out, compute([]).schema)
 
 
 def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
@@ -238,8 +262,8 @@ def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> D
     rows = reports.hire_date_report_rows(
         t, None, s.hire_date_tag_id, s.categories.not_in_unit, s.cutoff_date, s.on_bad_date
     )
-    write_partitioned(rows, out)
-    return read_partitioned(t.spark, out, ["campaign_id", *reports.HIRE_DATE_COLUMNS])
+    write_partitioned(rows, out, rebalance=True)
+    return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.HIRE_DATE_COLUMNS).schema)
 
 
 def name_index_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
@@ -248,7 +272,7 @@ def name_index_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFra
         "campaign_id", *[F.asc_nulls_last(c) for c in ("last_name", "interact_id", "simplified_name", "match_key")]
     )
     write_partitioned(rows, out)
-    return read_partitioned(t.spark, out, ["campaign_id", *reports.NAME_INDEX_COLUMNS])
+    return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.NAME_INDEX_COLUMNS).schema)
 
 
 def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
@@ -261,7 +285,4 @@ def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> Dat
         t, None, c.do_not_contact, c.not_in_unit, s.slots, s.excluded_level, s.bad_status
     ).orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
     write_partitioned(rows, out)
-    cols = list(reports.CONTACT_COLUMNS) + [f"email_{i}" for i in range(1, s.slots + 1)] + [
-        f"phone_{i}" for i in range(1, s.slots + 1)
-    ]
-    return read_partitioned(t.spark, out, cols)
+    return read_partitioned(t.spark, out, rows.schema)

@@ -17,10 +17,12 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 PROGRESS_DIR = "_progress"
 DONE_DIR = "_done"
+STAGE_DIR = "_stage"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,8 +52,18 @@ def fingerprint(settings: dict) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def write_partitioned(df: DataFrame, out: str, partition_col: str = "campaign_id") -> None:
-    """Replace the stored partitions present in ``df``; leave the others alone."""
+def write_partitioned(
+    df: DataFrame, out: str, partition_col: str = "campaign_id", rebalance: bool = False
+) -> None:
+    """Replace the stored partitions present in ``df``; leave the others alone.
+
+    With ``rebalance`` the rows are first grouped by partition value into
+    evenly sized tasks (adaptive execution splits a large campaign and packs
+    small ones), so each campaign is written as a few files rather than one
+    file per task. Leave it off for rows already range-sorted for output.
+    """
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -113,9 +125,26 @@ def run_per_campaign(
     return todo
 
 
-def read_partitioned(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """Read per-campaign results back with ``campaign_id`` as bigint, in ``columns`` order."""
-    df = spark.read.option("basePath", out).parquet(out)
-    return df.select(
-        *[F.col(c).cast("bigint").alias(c) if c == "campaign_id" else F.col(c) for c in columns]
-    )
+def stage(spark: SparkSession, name: str, df: DataFrame, out: str, fp: str) -> DataFrame:
+    """Write ``df`` once under ``out/_stage/name`` partitioned by campaign; read it back.
+
+    A stage written by an earlier run with the same settings fingerprint is
+    reused, so a resumed run does not scan the source tables again. Reading
+    back cuts the lineage: later batches filter the stage by campaign and
+    read only those partitions.
+    """
+    path = f"{out}/{STAGE_DIR}/{name}"
+    if name not in finished(spark, out, fp, f"{STAGE_DIR}/_ready"):
+        write_partitioned(df, path, rebalance=True)
+        mark_finished(spark, out, [name], fp, f"{STAGE_DIR}/_ready")
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_partitioned(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """Read per-campaign results back in ``schema`` (column order included).
+
+    The schema is given rather than inferred, so a run that stored no rows
+    reads back as an empty result.
+    """
+    df = spark.read.schema(schema).option("basePath", out).parquet(out)
+    return df.select(*schema.fieldNames())

@@ -29,12 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.dates import note_to_date, timestamp_to_date, to_date_value, week_start
-from campaignlens.operators.timeline import (
-    campaign_week_spine,
-    exits_with_first_card,
-    fill_missing_weeks,
-    weekly_exits_by_class,
-)
+from campaignlens.operators.tags import first_card_date
+from campaignlens.operators.timeline import campaign_week_spine
+from campaignlens.plans.reports import ATTRITION_COLUMNS, attrition_from_facts, scope_ids
 from campaignlens.sources.crm import CrmTables, declared_schema
 
 CARD_FACTS = "_facts/cards"
@@ -69,18 +66,13 @@ def series_from_facts(
     start = to_date_value(start_date)
     end = to_date_value(as_of) or _dt.date.today()
     first_monday = start - _dt.timedelta(days=start.weekday())
-    first_cards = cards.groupBy("campaign_id", F.col("entity_id").alias("id")).agg(
-        F.min("card_date").alias("card_signing_date")
-    )
     scoped_exits = exits.where(
         (F.col("week_start") >= F.lit(first_monday)) & (F.col("week_start") <= F.lit(end))
     )
-    counts = weekly_exits_by_class(exits_with_first_card(scoped_exits, first_cards), ["campaign_id"])
-    ids = spark.range(1).select(F.lit(campaign_id).cast("bigint").alias("campaign_id"))
-    spine = campaign_week_spine(ids, start, end)
-    return fill_missing_weeks(
-        spine, counts, ["signed_then_removed", "removed_without_card"], ["campaign_id"]
-    ).select("week_start", "signed_then_removed", "removed_without_card")
+    rows = attrition_from_facts(
+        scoped_exits, first_card_date(cards, by_campaign=True), scope_ids(t, campaign_id), start, end
+    )
+    return rows.select(*ATTRITION_COLUMNS)
 
 
 def attrition_batch_writer(
