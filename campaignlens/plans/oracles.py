@@ -14,6 +14,18 @@ from importlib import resources
 _SQL_DIR = "sql"
 _SETTINGS = "settings"
 
+# Jobs whose result is stated by another job's SQL: the stream ends equal to
+# the batch series.
+SAME_AS = {"weekly_attrition_stream": "weekly_attrition"}
+
+# Jobs that report the row count of each of several jobs, in this order.
+ROW_COUNTS_OF = {
+    "campaign_report_run": (
+        "report",
+        ["hire_date_report", "campaign_roster", "contact_list", "name_index", "weekly_attrition"],
+    ),
+}
+
 
 def _read(name: str) -> str:
     return resources.files("campaignlens.plans").joinpath(_SQL_DIR, f"{name}.sql").read_text()
@@ -23,9 +35,16 @@ def reference_sql_names() -> list[str]:
     """Names of the jobs that have reference SQL."""
     folder = resources.files("campaignlens.plans").joinpath(_SQL_DIR)
     names = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n != _SETTINGS)
+    return sorted([n for n in names if n != _SETTINGS] + list(SAME_AS) + list(ROW_COUNTS_OF))
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL of one job, with the settings CTEs expanded."""
-    return _read(name).replace("{{settings}}", _read(_SETTINGS).strip())
+    if name in ROW_COUNTS_OF:
+        label, parts = ROW_COUNTS_OF[name]
+        return "\nUNION ALL\n".join(
+            f"SELECT '{part}' AS {label}, CAST(count(*) AS BIGINT) AS row_count FROM (\n"
+            f"{reference_sql(part)}\n) AS {part}"
+            for part in parts
+        )
+    return _read(SAME_AS.get(name, name)).replace("{{settings}}", _read(_SETTINGS).strip())

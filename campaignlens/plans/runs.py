@@ -194,7 +194,11 @@ def campaign_report_run(t: CrmTables, s: ReportSettings, out: str, resume: bool
 
 
 def _campaign_ids(t: CrmTables) -> list[int]:
-    """Ids of all campaigns (a small dimension table)."""
+    """Ids of all campaigns (a small dimension table; a few dozen rows).
+
+    The all-campaign runs scope every step by this list, so rows naming a
+    campaign missing from ``campaigns`` take no part.
+    """
     return sorted(int(r["id"]) for r in t.campaigns.select("id").distinct().collect())
 
 
@@ -214,11 +218,12 @@ def weekly_attrition_by_campaign(
     c = s.categories
     settings = {"job": "weekly_attrition", **settings_record(s)}
     fp = fingerprint(settings)
+    every = _campaign_ids(t)
     facts = reports.attrition_facts(
-        t, None, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
+        t, every, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
     )
     staged = {name: stage(t.spark, name, df, out, fp) for name, df in facts.items()}
-    ids = reports.scope_ids(t, None)
+    ids = reports.scope_ids(t, every)
 
     def compute(batch: list[int]) -> DataFrame:
         rows = reports.attrition_from_facts(
@@ -227,7 +232,7 @@ def weekly_attrition_by_campaign(
         )
         return rows.orderBy("campaign_id", "week_start")
 
-    run_per_campaign(t.spark, compute, _campaign_ids(t), out, settings, batch_size, resume)
+    run_per_campaign(t.spark, compute, every, out, settings, batch_size, resume)
     return read_partitioned(t.spark, out, compute([]).schema)
 
 
@@ -244,7 +249,8 @@ def campaign_roster_by_campaign(
     """
     settings = {"job": "campaign_roster", **settings_record(s)}
     fp = fingerprint(settings)
-    inputs = reports.roster_inputs(t, None, s.categories, s.on_bad_date)
+    every = _campaign_ids(t)
+    inputs = reports.roster_inputs(t, every, s.categories, s.on_bad_date)
     staged = {name: stage(t.spark, name, df, out, fp) for name, df in inputs.items()}
 
     def compute(batch: list[int]) -> DataFrame:
@@ -253,14 +259,14 @@ def campaign_roster_by_campaign(
         )
         return rows.orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
 
-    run_per_campaign(t.spark, compute, _campaign_ids(t), out, settings, batch_size, resume)
+    run_per_campaign(t.spark, compute, every, out, settings, batch_size, resume)
     return read_partitioned(t.spark, out, compute([]).schema)
 
 
 def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Hire-date classification of every campaign in one job, stored per campaign."""
     rows = reports.hire_date_report_rows(
-        t, None, s.hire_date_tag_id, s.categories.not_in_unit, s.cutoff_date, s.on_bad_date
+        t, _campaign_ids(t), s.hire_date_tag_id, s.categories.not_in_unit, s.cutoff_date, s.on_bad_date
     )
     write_partitioned(rows, out, rebalance=True)
     return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.HIRE_DATE_COLUMNS).schema)
@@ -268,7 +274,7 @@ def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> D
 
 def name_index_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Name lookup table of every campaign in one job, stored per campaign."""
-    rows = reports.name_index_rows(t, None).orderBy(
+    rows = reports.name_index_rows(t, _campaign_ids(t)).orderBy(
         "campaign_id", *[F.asc_nulls_last(c) for c in ("last_name", "interact_id", "simplified_name", "match_key")]
     )
     write_partitioned(rows, out)
@@ -282,7 +288,7 @@ def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> Dat
     """
     c = s.categories
     rows = reports.contact_list_rows(
-        t, None, c.do_not_contact, c.not_in_unit, s.slots, s.excluded_level, s.bad_status
+        t, _campaign_ids(t), c.do_not_contact, c.not_in_unit, s.slots, s.excluded_level, s.bad_status
     ).orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
     write_partitioned(rows, out)
     return read_partitioned(t.spark, out, rows.schema)
