@@ -83,6 +83,14 @@ def run_weekly_attrition(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def run_card_signings_by_week(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly card signings of the largest campaign's members, with the signed share."""
+    t, s = _setup(spark, source)
+    return reports.card_signings_by_week(
+        t, s.campaign_id, s.categories.authorization_card, s.start_date, s.as_of, s.on_bad_date
+    )
+
+
 # ------------------------------------------------------------------ tags and cards
 
 

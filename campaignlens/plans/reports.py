@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.dates import timestamp_to_date, to_date_value
@@ -24,6 +24,7 @@ from campaignlens.functions.labels import (
     SOURCE_NOTE,
     classify_by_cutoff,
     resolve_with_source,
+    zero_fill,
 )
 from campaignlens.functions.names import display_key
 from campaignlens.operators.contacts import contact_slots
@@ -396,6 +397,75 @@ def weekly_attrition(
     return rows.select(*ATTRITION_COLUMNS).orderBy("week_start")
 
 
+# ---------------------------------------------------------------- card signings
+
+SIGNING_COLUMNS = ["week_start", "new_signers", "signed_total", "members", "signed_share"]
+
+
+def card_signings_rows(
+    t: CrmTables,
+    scope: Scope,
+    card_category_id: int,
+    start_date: str | _dt.date = "2024-08-15",
+    as_of: str | _dt.date | None = None,
+    on_bad_date: str = "raise",
+) -> DataFrame:
+    """Card signings of members per week for the campaigns in scope (keeps ``campaign_id``).
+
+    A member signs in the week of their first card date in that campaign
+    (the first-card rule of weekly attrition). Per spine week:
+    ``new_signers`` signing that week, ``signed_total`` signed on or before
+    its Sunday (signers before the calendar included), ``members`` the
+    campaign's distinct members and ``signed_share`` their ratio.
+
+    Everything is aggregated per (campaign, week) before the calendar is
+    joined; the running total is a window over one campaign's weeks only.
+    """
+    start, end = _period(start_date, as_of)
+    first_monday = start - _dt.timedelta(days=start.weekday())
+    members = member_rows(t, scope).select("campaign_id", "entity_id").distinct()
+    cards = first_card_date(card_dates(t, scope, card_category_id, on_bad_date), by_campaign=True)
+    signed = members.join(
+        cards.select("campaign_id", F.col("id").alias("entity_id"), "card_signing_date"),
+        ["campaign_id", "entity_id"],
+    ).where(F.col("card_signing_date").isNotNull())
+    week = F.trunc("card_signing_date", "week")
+    weekly = signed.groupBy(
+        "campaign_id", F.greatest(week, F.lit(first_monday)).alias("week_start")
+    ).agg(
+        F.count(F.when(week >= F.lit(first_monday), True)).alias("new_signers"),
+        F.count(F.lit(1)).alias("signed_upto"),
+    )
+    sizes = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("members"))
+    spine = campaign_week_spine(scope_ids(t, scope), start, end)
+    filled = fill_missing_weeks(spine, weekly, ["new_signers", "signed_upto"], ["campaign_id"])
+    running = Window.partitionBy("campaign_id").orderBy("week_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    out = filled.withColumn("signed_total", F.sum("signed_upto").over(running)).join(
+        sizes, "campaign_id", "left"
+    )
+    n = zero_fill("members")
+    return out.select(
+        "campaign_id", "week_start", "new_signers", "signed_total", n.alias("members"),
+        F.when(n > 0, F.col("signed_total") / n).alias("signed_share"),
+    )
+
+
+def card_signings_by_week(
+    t: CrmTables,
+    campaign_id: int,
+    card_category_id: int,
+    start_date: str | _dt.date = "2024-08-15",
+    as_of: str | _dt.date | None = None,
+    on_bad_date: str = "raise",
+) -> DataFrame:
+    """Per Monday of the calendar, one campaign's members who signed a first card that
+    week, signed so far, all members and the signed share; sorted by week."""
+    rows = card_signings_rows(t, campaign_id, card_category_id, start_date, as_of, on_bad_date)
+    return rows.select(*SIGNING_COLUMNS).orderBy("week_start")
+
+
 # ---------------------------------------------------------------- matching
 
 

@@ -20,6 +20,7 @@ ORDERED = {
     "sort_report": ["last_name", "first_name"],
     "weekly_attrition": ["week_start"],
     "fill_missing_weeks": ["week_start"],
+    "card_signings_by_week": ["week_start"],
 }
 
 
