@@ -10,7 +10,6 @@ folder (``spark.checkpoint.dir``) and return what they stored.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -552,6 +551,12 @@ def run_name_index_by_campaign(spark: SparkSession, source: str) -> DataFrame:
     return runs.name_index_by_campaign(t, s, new_output_dir(spark, "name_index_by_campaign"))
 
 
+def run_card_signings_by_week_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly card signings of every campaign, stored per campaign."""
+    t, s = _setup(spark, source)
+    return runs.card_signings_by_campaign(t, s, new_output_dir(spark, "card_signings_by_week_by_campaign"))
+
+
 def run_contact_list_all_campaigns(spark: SparkSession, source: str) -> DataFrame:
     """Contact list over every campaign at once, stored per campaign."""
     t, s = _setup(spark, source)

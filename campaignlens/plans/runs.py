@@ -292,3 +292,12 @@ def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> Dat
     ).orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
     write_partitioned(rows, out)
     return read_partitioned(t.spark, out, rows.schema)
+
+
+def card_signings_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
+    """Weekly card signings of every campaign in one job, stored per campaign."""
+    rows = reports.card_signings_rows(
+        t, _campaign_ids(t), s.categories.authorization_card, s.start_date, s.as_of, s.on_bad_date
+    ).orderBy("campaign_id", "week_start")
+    write_partitioned(rows, out)
+    return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.SIGNING_COLUMNS).schema)
