@@ -61,27 +61,35 @@ def member_ids(t: CrmTables, campaign_ids: Scope) -> DataFrame:
 
 
 def contacts_of_members(contacts: DataFrame, members: DataFrame) -> DataFrame:
-    """Contact rows whose ``owner_id`` is a member; each row once (a semi join)."""
-    ids = members.select(F.col("entity_id").alias("owner_id"))
+    """Contact rows whose ``owner_id`` is a member; each row once (a semi join).
+
+    The member ids are deduplicated first (partially, before the shuffle), so
+    a person with many memberships is one row on the build side of the join.
+    """
+    ids = members.select(F.col("entity_id").alias("owner_id")).distinct()
     return contacts.join(ids, "owner_id", "left_semi").select(*contacts.columns)
 
 
 def suppressing_tags(
     t: CrmTables, campaign_ids: Scope, category_ids: list[int]
 ) -> DataFrame:
-    """People with a live tag of the given categories and a non-NULL name in scope."""
+    """People with a live tag of the given categories and a non-NULL name in scope.
+
+    One row per person: a person tagged many times costs one row per map
+    task before the shuffle, and one row on the build side of the anti join.
+    """
     tags = t.tags.where(F.col("tag_category_id").isin(category_ids) & F.col("name").isNotNull())
     return (
         t.logbook.where(in_scope("campaign_id", campaign_ids) & F.col("deleted_at").isNull())
         .join(tags.select(F.col("id").alias("tag_id")), "tag_id", "left_semi")
         .select(F.col("taggable_id").alias("entity_id"))
+        .distinct()
     )
 
 
 def suppress_tagged(members: DataFrame, suppressors: DataFrame) -> DataFrame:
     """Drop every row of a person who appears in ``suppressors`` (an anti join).
 
-    The anti join needs no deduplication of the suppressors and keeps the
-    left side's partitioning by person.
+    The anti join keeps the left side's partitioning by person.
     """
     return members.join(suppressors.select("entity_id"), "entity_id", "left_anti")

@@ -419,7 +419,8 @@ def card_signings_rows(
     campaign's distinct members and ``signed_share`` their ratio.
 
     Everything is aggregated per (campaign, week) before the calendar is
-    joined; the running total is a window over one campaign's weeks only.
+    joined; the running total and the member count are windows over one
+    campaign's weeks only.
     """
     start, end = _period(start_date, as_of)
     first_monday = start - _dt.timedelta(days=start.weekday())
@@ -430,25 +431,37 @@ def card_signings_rows(
         ["campaign_id", "entity_id"],
     ).where(F.col("card_signing_date").isNotNull())
     week = F.trunc("card_signing_date", "week")
-    weekly = signed.groupBy(
-        "campaign_id", F.greatest(week, F.lit(first_monday)).alias("week_start")
-    ).agg(
-        F.count(F.when(week >= F.lit(first_monday), True)).alias("new_signers"),
-        F.count(F.lit(1)).alias("signed_upto"),
+    signings = signed.select(
+        "campaign_id",
+        F.greatest(week, F.lit(first_monday)).alias("week_start"),
+        F.when(week >= F.lit(first_monday), 1).otherwise(0).alias("new_signers"),
+        F.lit(1).alias("signed_upto"),
+        F.lit(0).alias("members"),
     )
-    sizes = members.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("members"))
-    spine = campaign_week_spine(scope_ids(t, scope), start, end)
-    filled = fill_missing_weeks(spine, weekly, ["new_signers", "signed_upto"], ["campaign_id"])
-    running = Window.partitionBy("campaign_id").orderBy("week_start").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    # Each campaign's member count rides along as one row at the first Monday,
+    # so no join is needed to put it on every week.
+    sizes = members.select(
+        "campaign_id",
+        F.lit(first_monday).alias("week_start"),
+        F.lit(0).alias("new_signers"),
+        F.lit(0).alias("signed_upto"),
+        F.lit(1).alias("members"),
     )
-    out = filled.withColumn("signed_total", F.sum("signed_upto").over(running)).join(
-        sizes, "campaign_id", "left"
+    counts = signings.unionByName(sizes).groupBy("campaign_id", "week_start").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("new_signers", "signed_upto", "members")]
+    )
+    spine = campaign_week_spine(scope_ids(t, scope), start, end)
+    filled = fill_missing_weeks(spine, counts, ["new_signers", "signed_upto", "members"], ["campaign_id"])
+    campaign = Window.partitionBy("campaign_id")
+    running = campaign.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = filled.select(
+        "campaign_id", "week_start", "new_signers",
+        F.sum("signed_upto").over(running).alias("signed_total"),
+        F.max("members").over(campaign).alias("members"),
     )
-    n = zero_fill("members")
     return out.select(
-        "campaign_id", "week_start", "new_signers", "signed_total", n.alias("members"),
-        F.when(n > 0, F.col("signed_total") / n).alias("signed_share"),
+        "campaign_id", "week_start", "new_signers", "signed_total", "members",
+        F.when(F.col("members") > 0, F.col("signed_total") / F.col("members")).alias("signed_share"),
     )
 
 
