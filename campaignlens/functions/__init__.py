@@ -4,6 +4,7 @@ from campaignlens.functions.dates import (
     NOTE_DATE_FORMATS,
     note_to_date,
     parse_note_date,
+    report_period,
     timestamp_to_date,
     week_dates,
     week_spine,
@@ -41,6 +42,7 @@ __all__ = [
     "normalize_part",
     "note_to_date",
     "parse_note_date",
+    "report_period",
     "resolve_with_source",
     "simplified_name",
     "timestamp_to_date",

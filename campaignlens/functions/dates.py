@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,29 @@ def to_date_value(value: str | _dt.date | None) -> _dt.date | None:
     return _dt.date.fromisoformat(value)
 
 
+@dataclass(frozen=True)
+class ReportPeriod:
+    """The calendar of a weekly report: Mondays from ``first_monday`` through ``end``."""
+
+    start: _dt.date
+    end: _dt.date
+
+    @property
+    def first_monday(self) -> _dt.date:
+        """The Monday on or before ``start``: the first week of the calendar."""
+        return self.start - _dt.timedelta(days=self.start.weekday())
+
+    def in_calendar(self, week: ColumnOrName) -> Column:
+        """True for a week start that is one of the calendar's Mondays."""
+        w = _col(week)
+        return (w >= F.lit(self.first_monday)) & (w <= F.lit(self.end))
+
+
+def report_period(start_date: str | _dt.date, as_of: str | _dt.date | None = None) -> ReportPeriod:
+    """The report period from ``start_date`` to ``as_of`` (today when not given)."""
+    return ReportPeriod(to_date_value(start_date), to_date_value(as_of) or _dt.date.today())
+
+
 def timestamp_to_date(c: ColumnOrName) -> Column:
     """Calendar date of a wall-clock timestamp (no time-zone shift for NTZ)."""
     return F.to_date(_col(c))
@@ -92,9 +116,8 @@ def week_spine(
     ``as_of``. The series is generated from literals inside one row, so it
     costs no scan.
     """
-    start = to_date_value(start_date)
-    end = to_date_value(as_of) or _dt.date.today()
-    return spark.range(1).select(week_dates(F.lit(start), F.lit(end)).alias("week_start"))
+    period = report_period(start_date, as_of)
+    return spark.range(1).select(week_dates(F.lit(period.start), F.lit(period.end)).alias("week_start"))
 
 
 def week_dates(start: Column, end: Column) -> Column:

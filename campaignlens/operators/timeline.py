@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.functions.dates import timestamp_to_date, to_date_value, week_dates, week_start
+from campaignlens.functions.dates import report_period, timestamp_to_date, week_dates, week_start
 from campaignlens.functions.labels import zero_fill
 from campaignlens.operators.scope import Scope, in_scope
 from campaignlens.operators.tags import active_tags
@@ -91,10 +91,9 @@ def campaign_week_spine(
     ``campaigns`` has a ``campaign_id`` column; the weeks are generated from
     literals, so the spine costs a scan of the campaign ids only.
     """
-    start = to_date_value(start_date)
-    end = to_date_value(as_of) or _dt.date.today()
+    period = report_period(start_date, as_of)
     return campaigns.select(
-        "campaign_id", week_dates(F.lit(start), F.lit(end)).alias("week_start")
+        "campaign_id", week_dates(F.lit(period.start), F.lit(period.end)).alias("week_start")
     )
 
 

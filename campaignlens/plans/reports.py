@@ -18,13 +18,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.functions.dates import timestamp_to_date, to_date_value
+from campaignlens.functions.dates import report_period, timestamp_to_date, to_date_value
 from campaignlens.functions.labels import (
     SOURCE_ADDED,
     SOURCE_NOTE,
     classify_by_cutoff,
     resolve_with_source,
-    zero_fill,
 )
 from campaignlens.functions.names import display_key
 from campaignlens.operators.contacts import contact_slots
@@ -327,11 +326,8 @@ def attrition_facts(
     it can never reach the output, so they go before any join).
     ``first_cards``: each person's first card date, over every card.
     """
-    start, end = _period(start_date, as_of)
-    first_monday = start - _dt.timedelta(days=start.weekday())
-    exits = exit_rows(t, scope, exit_category_id).where(
-        (F.col("week_start") >= F.lit(first_monday)) & (F.col("week_start") <= F.lit(end))
-    )
+    period = report_period(start_date, as_of)
+    exits = exit_rows(t, scope, exit_category_id).where(period.in_calendar("week_start"))
     cards = first_card_date(card_dates(t, scope, card_category_id, on_bad_date), by_campaign=True)
     return {"exits": exits, "first_cards": cards}
 
@@ -345,18 +341,14 @@ def attrition_from_facts(
 ) -> DataFrame:
     """Weekly attrition rows for the campaigns in ``campaign_ids`` (a ``campaign_id``
     column) on the complete calendar, from ``attrition_facts``."""
-    start, end = _period(start_date, as_of)
+    period = report_period(start_date, as_of)
     counts = weekly_exits_by_class(exits_with_first_card(exits, first_cards), ["campaign_id"])
-    spine = campaign_week_spine(campaign_ids, start, end)
+    spine = campaign_week_spine(campaign_ids, period.start, period.end)
     return fill_missing_weeks(
         spine, counts, ["signed_then_removed", "removed_without_card"], ["campaign_id"]
     )
 
 
-def _period(start_date, as_of) -> tuple[_dt.date, _dt.date]:
-    return to_date_value(start_date), to_date_value(as_of) or _dt.date.today()
-
-
 def scope_ids(t: CrmTables, scope: Scope) -> DataFrame:
     """The campaigns of a scope as a ``campaign_id`` column (one literal row for one id)."""
     if isinstance(scope, int):
@@ -422,8 +414,8 @@ def card_signings_rows(
     joined; the running total and the member count are windows over one
     campaign's weeks only.
     """
-    start, end = _period(start_date, as_of)
-    first_monday = start - _dt.timedelta(days=start.weekday())
+    period = report_period(start_date, as_of)
+    first_monday = period.first_monday
     members = member_rows(t, scope).select("campaign_id", "entity_id").distinct()
     cards = first_card_date(card_dates(t, scope, card_category_id, on_bad_date), by_campaign=True)
     signed = members.join(
@@ -450,7 +442,7 @@ def card_signings_rows(
     counts = signings.unionByName(sizes).groupBy("campaign_id", "week_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("new_signers", "signed_upto", "members")]
     )
-    spine = campaign_week_spine(scope_ids(t, scope), start, end)
+    spine = campaign_week_spine(scope_ids(t, scope), period.start, period.end)
     filled = fill_missing_weeks(spine, counts, ["new_signers", "signed_upto", "members"], ["campaign_id"])
     campaign = Window.partitionBy("campaign_id")
     running = campaign.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -23,12 +23,10 @@ the last committed batch.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.dates import note_to_date, timestamp_to_date, to_date_value, week_start
+from campaignlens.functions.dates import note_to_date, report_period, timestamp_to_date, week_start
 from campaignlens.operators.tags import first_card_date
 from campaignlens.operators.timeline import campaign_week_spine
 from campaignlens.plans.reports import ATTRITION_COLUMNS, attrition_from_facts, scope_ids
@@ -63,14 +61,10 @@ def series_from_facts(
     spark = t.spark
     cards = spark.read.schema(CARD_FACT_SCHEMA).parquet(f"{out}/{CARD_FACTS}")
     exits = spark.read.schema(EXIT_FACT_SCHEMA).parquet(f"{out}/{EXIT_FACTS}")
-    start = to_date_value(start_date)
-    end = to_date_value(as_of) or _dt.date.today()
-    first_monday = start - _dt.timedelta(days=start.weekday())
-    scoped_exits = exits.where(
-        (F.col("week_start") >= F.lit(first_monday)) & (F.col("week_start") <= F.lit(end))
-    )
+    period = report_period(start_date, as_of)
     rows = attrition_from_facts(
-        scoped_exits, first_card_date(cards, by_campaign=True), scope_ids(t, campaign_id), start, end
+        exits.where(period.in_calendar("week_start")), first_card_date(cards, by_campaign=True),
+        scope_ids(t, campaign_id), period.start, period.end,
     )
     return rows.select(*ATTRITION_COLUMNS)
 
@@ -183,10 +177,9 @@ def read_series(t: CrmTables, out: str, campaign_id: int, start_date="2024-08-15
     try:
         return spark.read.parquet(f"{out}/{SERIES}").orderBy("week_start")
     except Exception:
-        start = to_date_value(start_date)
-        end = to_date_value(as_of) or _dt.date.today()
+        period = report_period(start_date, as_of)
         ids = spark.range(1).select(F.lit(campaign_id).cast("bigint").alias("campaign_id"))
         zero = F.lit(0).cast("bigint")
-        return campaign_week_spine(ids, start, end).select(
+        return campaign_week_spine(ids, period.start, period.end).select(
             "week_start", zero.alias("signed_then_removed"), zero.alias("removed_without_card")
         )

@@ -16,6 +16,7 @@ from campaignlens.functions import (
     lower_trim,
     note_to_date,
     parse_note_date,
+    report_period,
     resolve_with_source,
     simplified_name,
     timestamp_to_date,
@@ -164,3 +165,11 @@ def test_resolve_with_source_and_case_when(spark):
 def test_zero_fill(spark):
     df = _one_column(spark, [3, None], "n BIGINT")
     assert [r[0] for r in df.select(zero_fill("n")).collect()] == [3, 0]
+
+
+def test_report_period_calendar(spark):
+    period = report_period("2024-08-15", "2024-09-04")
+    assert period.first_monday == D(2024, 8, 12)
+    df = _one_column(spark, [D(2024, 8, 5), D(2024, 8, 12), D(2024, 9, 2), D(2024, 9, 9)], "w DATE")
+    assert [r[0] for r in df.select(period.in_calendar("w")).collect()] == [False, True, True, False]
+    assert report_period("2024-08-15").end == _dt.date.today()
