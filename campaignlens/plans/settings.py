@@ -83,25 +83,41 @@ class ReportSettings:
         return replace(self, **changes)
 
 
-def resolve_categories(t: CrmTables) -> Categories:
-    """Look up category ids by (trimmed, case-insensitive) name.
+def _category_rows(t: CrmTables) -> dict[str, tuple[int, int | None]]:
+    """Per wanted role: the category id and the smallest tag id in that category.
 
-    The result has at most one row per wanted name; the smallest id wins if
-    a name repeats. A missing category raises.
+    One small query: categories are matched by trimmed, case-insensitive
+    name (the smallest id wins if a name repeats) and joined to each
+    category's first tag. At most one row per wanted name reaches the driver.
     """
     wanted = {v.lower(): k for k, v in CATEGORY_NAMES.items()}
     key = F.lower(F.trim("name"))
-    rows = (
+    cats = (
         t.tag_categories.where(key.isin(list(wanted)))
         .groupBy(key.alias("key"))
         .agg(F.min("id").alias("id"))
-        .collect()
     )
-    found = {wanted[r["key"]]: int(r["id"]) for r in rows}
-    missing = [CATEGORY_NAMES[k] for k in CATEGORY_NAMES if k not in found and k != "hire_date"]
+    first_tags = t.tags.groupBy(F.col("tag_category_id").alias("id")).agg(F.min("id").alias("first_tag"))
+    rows = cats.join(first_tags, "id", "left").collect()
+    return {
+        wanted[r["key"]]: (int(r["id"]), None if r["first_tag"] is None else int(r["first_tag"]))
+        for r in rows
+    }
+
+
+def _categories_from(rows: dict[str, tuple[int, int | None]]) -> Categories:
+    missing = [CATEGORY_NAMES[k] for k in CATEGORY_NAMES if k not in rows and k != "hire_date"]
     if missing:
         raise ValueError(f"tag categories not found: {', '.join(missing)}")
-    return Categories(**found)
+    return Categories(**{role: cat for role, (cat, _) in rows.items()})
+
+
+def resolve_categories(t: CrmTables) -> Categories:
+    """Look up category ids by (trimmed, case-insensitive) name.
+
+    The smallest id wins if a name repeats. A missing category raises.
+    """
+    return _categories_from(_category_rows(t))
 
 
 def largest_campaigns(t: CrmTables, n: int) -> list[int]:
@@ -133,7 +149,15 @@ def hire_date_tag(t: CrmTables, hire_category_id: int | None) -> int | None:
 
 def resolve_settings(t: CrmTables, **overrides) -> ReportSettings:
     """Settings with every parameter not given looked up from the tables."""
-    categories = overrides.pop("categories", None) or resolve_categories(t)
+    categories = overrides.pop("categories", None)
+    hire_tag = overrides.pop("hire_date_tag_id", None)
+    if categories is None:
+        rows = _category_rows(t)
+        categories = _categories_from(rows)
+        if hire_tag is None and "hire_date" in rows:
+            hire_tag = rows["hire_date"][1]
+    elif hire_tag is None:
+        hire_tag = hire_date_tag(t, categories.hire_date)
     campaign_ids = overrides.pop("campaign_ids", None)
     campaign_id = overrides.pop("campaign_id", None)
     if campaign_ids is None or campaign_id is None:
@@ -142,9 +166,6 @@ def resolve_settings(t: CrmTables, **overrides) -> ReportSettings:
             raise ValueError("no campaign has members")
         campaign_ids = campaign_ids if campaign_ids is not None else tuple(largest)
         campaign_id = campaign_id if campaign_id is not None else largest[0]
-    hire_tag = overrides.pop("hire_date_tag_id", None)
-    if hire_tag is None:
-        hire_tag = hire_date_tag(t, categories.hire_date)
     return ReportSettings(
         categories=categories,
         campaign_id=int(campaign_id),
