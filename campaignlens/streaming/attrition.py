@@ -6,7 +6,8 @@ order and late. Each micro-batch:
 1. keeps only live rows of the campaign whose tag is a card or exit tag
    (a stream-static join with ``tags``);
 2. turns them into facts: card rows meet their person (``entities``) and
-   notes once, becoming dated card facts; exit rows become exit facts with
+   a narrow lookup of the notes staged once at start (dates already read,
+   no text), becoming dated card facts; exit rows become exit facts with
    their week;
 3. writes the facts under ``_facts/<kind>/batch_id=<id>`` with dynamic
    partition overwrite, so replaying a batch after a failure replaces its own
@@ -26,16 +27,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.dates import note_to_date, report_period, timestamp_to_date, week_start
+from campaignlens.functions.dates import parse_note_date, report_period, timestamp_to_date, week_start
 from campaignlens.operators.tags import first_card_date
 from campaignlens.operators.timeline import campaign_week_spine
 from campaignlens.plans.reports import ATTRITION_COLUMNS, attrition_from_facts, scope_ids
+from campaignlens.plans.storage import finished, mark_finished
 from campaignlens.sources.crm import CrmTables, declared_schema
 
 CARD_FACTS = "_facts/cards"
 EXIT_FACTS = "_facts/exits"
 SERIES = "series"
 CHECKPOINT = "_checkpoint"
+NOTES_LOOKUP = "_notes"
+NOTES_LOOKUP_SCHEMA = "id BIGINT, note_id BIGINT, note_date DATE, unreadable BOOLEAN"
 
 CARD_FACT_SCHEMA = "campaign_id BIGINT, entity_id BIGINT, interact_id STRING, card_date DATE, batch_id BIGINT"
 EXIT_FACT_SCHEMA = (
@@ -69,6 +73,41 @@ def series_from_facts(
     return rows.select(*ATTRITION_COLUMNS)
 
 
+def note_dates_lookup(t: CrmTables, out: str) -> DataFrame:
+    """The notes as narrow rows (logbook id, note id, date, unreadable), staged once.
+
+    Micro-batches join this instead of the notes table, so no batch reads
+    note text. It is written under ``_notes`` on first use and reused after
+    a restart; the notes table is static while the stream runs.
+    """
+    spark = t.spark
+    path = f"{out}/{NOTES_LOOKUP}"
+    if not finished(spark, out, NOTES_LOOKUP, f"{NOTES_LOOKUP}/_ready"):
+        parsed = parse_note_date("text")
+        lookup = t.notes.select(
+            F.col("owner_id").alias("id"),
+            F.col("id").alias("note_id"),
+            parsed.alias("note_date"),
+            (F.col("text").isNotNull() & parsed.isNull()).alias("unreadable"),
+        )
+        lookup.write.mode("overwrite").parquet(f"{path}/rows")
+        mark_finished(spark, out, [NOTES_LOOKUP], NOTES_LOOKUP, f"{NOTES_LOOKUP}/_ready")
+    return spark.read.schema(NOTES_LOOKUP_SCHEMA).parquet(f"{path}/rows")
+
+
+def _card_date(on_bad_date: str):
+    """The card date of a looked-up note; an unreadable one fails unless ``on_bad_date`` is 'null'."""
+    if on_bad_date not in ("raise", "null"):
+        raise ValueError(f"on_bad_date must be 'raise' or 'null', got {on_bad_date!r}")
+    if on_bad_date == "null":
+        return F.col("note_date")
+    message = F.concat_ws(
+        "", F.lit("unreadable date in note "), F.col("note_id").cast("string"),
+        F.lit(" on logbook row "), F.col("id").cast("string"), F.lit(" tag_id="), F.col("tag_id").cast("string"),
+    )
+    return F.when(F.col("unreadable"), F.raise_error(message)).otherwise(F.col("note_date"))
+
+
 def attrition_batch_writer(
     t: CrmTables,
     out: str,
@@ -80,6 +119,7 @@ def attrition_batch_writer(
     on_bad_date: str,
 ):
     """The ``foreachBatch`` function of the stream (see the module docstring)."""
+    notes = note_dates_lookup(t, out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", "taggable_id", "campaign_id", "tag_id", "created_at")
@@ -87,7 +127,6 @@ def attrition_batch_writer(
         tagged = rows.join(tags, "tag_id")
         card_rows = tagged.where(F.col("tag_category_id") == F.lit(card_category_id))
         people = t.entities.select(F.col("id").alias("taggable_id"), "interact_id")
-        notes = t.notes.select(F.col("owner_id").alias("id"), "text")
         cards = (
             card_rows.join(people, "taggable_id")
             .join(notes, "id")
@@ -95,7 +134,7 @@ def attrition_batch_writer(
                 "campaign_id",
                 F.col("taggable_id").alias("entity_id"),
                 "interact_id",
-                note_to_date("text", on_bad_date, context=["id", "tag_id"]).alias("card_date"),
+                _card_date(on_bad_date).alias("card_date"),
             )
         )
         exits = tagged.where(F.col("tag_category_id") == F.lit(exit_category_id)).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from campaignlens.plans import jobs, reports, runs
 from campaignlens.plans.settings import resolve_settings
 from campaignlens.plans.storage import DONE_DIR, fingerprint, finished, new_output_dir
-from campaignlens.sources.crm import TABLE_NAMES, MissingColumnError, load_tables, table_path
+from campaignlens.sources.crm import TABLE_NAMES, MissingColumnError, load_tables, stream_path, table_path
 from campaignlens.streaming.attrition import run_attrition_stream
 from helpers import assert_same_rows
 
@@ -127,3 +127,19 @@ def test_job_entry_points_store_under_shared_folder(spark, sf0001):
     rows = jobs.run_name_index_by_campaign(spark, sf0001)
     assert set(rows.columns) >= {"campaign_id", "simplified_name", "abid_count"}
     assert rows.count() > 0
+
+
+def test_stream_fails_on_unreadable_card_note_when_asked(spark, small, tmp_path):
+    t, s = small
+    c = s.categories
+    bad = runs.bad_notes(t, s.campaign_id, c.authorization_card, None).join(
+        t.entities.select(F.col("id").alias("taggable_id")), "taggable_id", "left_semi"
+    )
+    if bad.limit(1).count() == 0:
+        pytest.skip("no unreadable card note in the campaign")
+    out = new_output_dir(spark, "test_stream_raise")
+    with pytest.raises(Exception, match="unreadable date"):
+        run_attrition_stream(
+            t, stream_path(t.source, "taggable_logbook"), out, s.campaign_id, c.authorization_card, c.not_in_unit,
+            s.start_date, AS_OF, "raise",
+        )
