@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.dates import note_to_date, timestamp_to_date
@@ -172,10 +172,36 @@ def pivot_tag_flags(
 
 @dataclass(frozen=True)
 class Dimension:
-    """A tag category used as a column: its id and extra logbook columns to keep."""
+    """A tag category used as a column: its id and extra logbook columns to keep.
+
+    ``extra`` maps a logbook column to its output name. With ``dates_only``
+    those columns are kept as calendar dates, so a person's rows that differ
+    only in the time of day count as one value.
+    """
 
     category_id: int
     extra: Mapping[str, str] = field(default_factory=dict)
+    dates_only: bool = False
+
+
+# Rows are repeated in blocks of at most this many copies, so repeating a
+# value carried by a great many rows never builds one array of that size.
+REPEAT_BLOCK = 4096
+
+
+def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Each row ``count`` times (a NULL or non-positive count gives it once).
+
+    Two generators: one row per block of ``REPEAT_BLOCK`` copies, then one
+    row per copy in the block; neither array grows past the block size or
+    ``count / REPEAT_BLOCK``. ``count_col`` is dropped.
+    """
+    n = F.greatest(F.coalesce(F.col(count_col).cast("bigint"), F.lit(1)), F.lit(1))
+    block = F.lit(REPEAT_BLOCK).cast("bigint")
+    out = df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / block))))
+    in_block = F.least(block, n - F.col("_block") * block)
+    out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), in_block)))
+    return out.drop("_block", "_copy", count_col)
 
 
 def dimension_values(
@@ -183,24 +209,39 @@ def dimension_values(
 ) -> DataFrame:
     """Each person's values of several tag dimensions, from one logbook scan.
 
-    ``dimensions`` maps an output column to a ``Dimension`` (category id and
-    the logbook columns it carries). Returns one row per (campaign, person)
-    with a live tag of any listed category, and per dimension an array of
-    structs: one per live logbook row of that category, ``value`` being the
-    tag name (may be NULL) plus any extra columns. The partial aggregate
-    builds the arrays before the shuffle, and a person's arrays hold only
-    their own rows of the listed categories.
+    ``dimensions`` maps an output column to a ``Dimension``. Returns one row
+    per (campaign, person) with a live tag of any listed category, and per
+    dimension an array of structs ``(value, extra columns..., n)``: one per
+    distinct value (tag name, may be NULL, with its extra columns) and ``n``
+    the number of live logbook rows carrying it. Repeats are counted by an
+    aggregate that combines before the shuffle, so a person with a great many
+    rows ships and holds one entry per distinct value, not one per row.
     """
     rows = active_tags(t, scope, sorted({d.category_id for d in dimensions.values()}))
+    extras: dict[str, Column] = {}
+    for dim in dimensions.values():
+        is_dim = F.col("tag_category_id") == F.lit(dim.category_id)
+        for source, alias in dim.extra.items():
+            if alias in extras:
+                raise ValueError(f"extra column {alias!r} is named by two dimensions")
+            value = timestamp_to_date(source) if dim.dates_only else F.col(source)
+            extras[alias] = F.when(is_dim, value)
+    counted = rows.groupBy(
+        "campaign_id",
+        F.col("taggable_id").alias("entity_id"),
+        "tag_category_id",
+        F.col("tag_name").alias("value"),
+        *[c.alias(a) for a, c in extras.items()],
+    ).agg(F.count(F.lit(1)).alias("n"))
     aggs = []
     for name, dim in dimensions.items():
-        fields = [F.col("tag_name").alias("value")] + [F.col(c).alias(a) for c, a in dim.extra.items()]
+        fields = ["value", *dim.extra.values(), "n"]
         aggs.append(
             F.collect_list(
                 F.when(F.col("tag_category_id") == F.lit(dim.category_id), F.struct(*fields))
             ).alias(name)
         )
-    return rows.groupBy("campaign_id", F.col("taggable_id").alias("entity_id")).agg(*aggs)
+    return counted.groupBy("campaign_id", "entity_id").agg(*aggs)
 
 
 def attach_tag_dimensions(
@@ -209,19 +250,25 @@ def attach_tag_dimensions(
     """Widen member rows by tag dimensions, keeping every combination of values.
 
     ``values`` is the output of ``dimension_values`` for the same
-    ``dimensions``. A member row gets one row per combination of one value
-    per dimension, or a NULL for a dimension without rows — the rows a chain
-    of left outer joins on (campaign, person) would give, tags logged twice
-    repeating rows. Here it is one left join on (campaign, person) followed
-    by one ``explode_outer`` per dimension, so the combinations are made
-    inside the task that holds the person and the logbook is shuffled once.
+    ``dimensions``. A member row gets one row per combination of one logbook
+    row per dimension, or a NULL for a dimension without rows: the rows a
+    chain of left outer joins on (campaign, person) would give, tags logged
+    twice repeating rows. Here it is one left join on (campaign, person), one
+    ``explode_outer`` per dimension over its distinct values, and one repeat
+    of each combination by the product of the values' row counts, so the
+    combinations are made inside the task that holds the person and the
+    logbook is shuffled only after it is counted down.
     """
     out = members.join(values, ["campaign_id", "entity_id"], "left")
+    copies = F.lit(1).cast("bigint")
     for name, dim in dimensions.items():
         one = f"_{name}"
         out = out.withColumn(one, F.explode_outer(name)).drop(name)
         out = out.withColumn(name, F.col(f"{one}.value"))
         for alias in dim.extra.values():
             out = out.withColumn(alias, F.col(f"{one}.{alias}"))
+        out = out.withColumn(f"_n_{name}", F.coalesce(F.col(f"{one}.n"), F.lit(1).cast("bigint")))
+        copies = copies * F.col(f"_n_{name}")
         out = out.drop(one)
-    return out
+    out = out.withColumn("_copies", copies).drop(*[f"_n_{name}" for name in dimensions])
+    return repeat_rows(out, "_copies")

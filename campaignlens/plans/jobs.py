@@ -151,8 +151,8 @@ def run_attach_tag_dimensions(spark: SparkSession, source: str) -> DataFrame:
     dims = reports.roster_dimensions(s.categories)
     wide = tag_ops.attach_tag_dimensions(members, tag_ops.dimension_values(t, s.campaign_id, dims), dims)
     return wide.select(
-        "entity_id", "department", "work_area", "classification", "not_in_unit",
-        timestamp_to_date("niu_updated_at").alias("niu_updated_at"), "shift", "subprocess",
+        "entity_id", "department", "work_area", "classification", "not_in_unit", "niu_updated_at",
+        "shift", "subprocess",
         "subprocess_area",
     )
 

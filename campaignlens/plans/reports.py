@@ -164,9 +164,11 @@ def hire_date_report(
 
 
 def roster_dimensions(categories: Categories) -> dict[str, Dimension]:
-    """The seven roster dimensions; the exit dimension keeps its row's update time."""
+    """The seven roster dimensions; the exit dimension keeps its row's update date."""
     return {
-        name: Dimension(category, {"updated_at": "niu_updated_at"} if name == "not_in_unit" else {})
+        name: Dimension(category, {"updated_at": "niu_updated_at"}, dates_only=True)
+        if name == "not_in_unit"
+        else Dimension(category)
         for name, category in categories.roster_dimensions().items()
     }
 
@@ -200,8 +202,7 @@ def roster_from_inputs(
         "campaign_id",
         "interact_id", "entity_id", "first_name", "last_name", "middle_name", "nickname",
         "department", "work_area", "classification", "subprocess", "subprocess_area", "shift",
-        "latest_assessment_level", "not_in_unit",
-        timestamp_to_date("niu_updated_at").alias("niu_updated_at"),
+        "latest_assessment_level", "not_in_unit", "niu_updated_at",
         display_key(
             " | ",
             display_key(" ", "first_name", "last_name"),

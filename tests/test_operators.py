@@ -200,6 +200,53 @@ def test_attach_tag_dimensions_keeps_every_combination(spark):
     )
 
 
+def test_tags_logged_many_times_collapse_but_keep_every_row(spark):
+    tags = spark.createDataFrame(
+        [(1, "Pack", 1), (2, None, 1), (4, "Gone", 2)], "id BIGINT, name STRING, tag_category_id BIGINT"
+    )
+    # Person 10 has "Pack" logged 5000 times (more than one repeat block), a
+    # NULL-named tag twice and two exits on one day at different times.
+    morning, evening = _dt.datetime(2024, 9, 5, 8), _dt.datetime(2024, 9, 5, 20)
+    rows = [(i, 10, 1, 1, T0, T0, None) for i in range(5000)]
+    rows += [(6000, 10, 2, 1, T0, T0, None), (6001, 10, 2, 1, T0, T0, None)]
+    rows += [(7000, 10, 4, 1, T0, morning, None), (7001, 10, 4, 1, T0, evening, None)]
+    logbook = spark.createDataFrame(
+        rows,
+        "id BIGINT, taggable_id BIGINT, tag_id BIGINT, campaign_id BIGINT, created_at TIMESTAMP_NTZ, "
+        "updated_at TIMESTAMP_NTZ, deleted_at TIMESTAMP_NTZ",
+    ).withColumn("created_by", F.lit(None).cast("bigint"))
+    t = CrmTables.from_frames(spark, {"tags": tags, "taggable_logbook": logbook})
+    dims = {
+        "department": tag_ops.Dimension(1),
+        "exit": tag_ops.Dimension(2, {"updated_at": "exit_on"}, dates_only=True),
+    }
+    values = tag_ops.dimension_values(t, 1, dims).collect()
+    assert len(values) == 1
+    assert sorted((v["value"] or "", v["n"]) for v in values[0]["department"]) == [("", 2), ("Pack", 5000)]
+    assert [(v["value"], v["exit_on"], v["n"]) for v in values[0]["exit"]] == [("Gone", _dt.date(2024, 9, 5), 2)]
+    members = spark.createDataFrame([(1, 10), (1, 10)], "campaign_id BIGINT, entity_id BIGINT")
+    got = (
+        tag_ops.attach_tag_dimensions(members, tag_ops.dimension_values(t, 1, dims), dims)
+        .groupBy("department", "exit", "exit_on")
+        .count()
+        .collect()
+    )
+    # Two membership rows x (5000 + 2 departments) x 2 exits, as chained joins give.
+    assert_same_rows(
+        got,
+        [("Pack", "Gone", _dt.date(2024, 9, 5), 2 * 5000 * 2), (None, "Gone", _dt.date(2024, 9, 5), 2 * 2 * 2)],
+        "collapsed tag dimensions",
+    )
+
+
+@pytest.mark.parametrize("count", [None, 0, 1, 2, 4095, 4096, 4097, 10000])
+def test_repeat_rows_gives_exact_copies(spark, count):
+    df = spark.createDataFrame([("x", count), ("y", 3)], "k STRING, n BIGINT")
+    got = dict(tag_ops.repeat_rows(df, "n").groupBy("k").count().collect())
+    expected = max(count or 1, 1)
+    assert got == {"x": expected, "y": 3}
+
+
 def test_suppress_tagged_drops_every_row_of_the_person(spark):
     members = spark.createDataFrame(
         [(1, 10), (2, 10), (1, 11), (1, 11), (3, 12)], "campaign_id BIGINT, entity_id BIGINT"
