@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.dates import note_to_date, timestamp_to_date
+from campaignlens.functions.dates import note_to_date, parse_note_date, timestamp_to_date
 from campaignlens.operators.scope import Scope, in_scope
 from campaignlens.sources.crm import CrmTables
 
@@ -44,6 +44,29 @@ def active_tags(
     )
 
 
+def joinable_notes(t: CrmTables, on_bad_date: str = "raise") -> DataFrame:
+    """Notes ready to join to logbook rows: ``note_id``, ``logbook_id`` and the note.
+
+    With ``on_bad_date='null'`` the note is read as a date (``note_date``)
+    before the join, so the shuffle carries a date per note rather than its
+    text, which can run to thousands of characters. With 'raise' the
+    ``text`` is kept: whether an unreadable note fails the job depends on the
+    logbook row it meets, known only after the join. Read the joined rows
+    with ``joined_note_date``.
+    """
+    notes = t.notes.select(F.col("id").alias("note_id"), F.col("owner_id").alias("logbook_id"), "text")
+    if on_bad_date == "null":
+        return notes.select("note_id", "logbook_id", parse_note_date("text").alias("note_date"))
+    return notes
+
+
+def joined_note_date(on_bad_date: str = "raise", context: list[str] | None = None) -> Column:
+    """The date of a note joined from ``joinable_notes`` with the same ``on_bad_date``."""
+    if on_bad_date == "null":
+        return F.col("note_date")
+    return note_to_date("text", on_bad_date, context=context)
+
+
 def card_dates(
     t: CrmTables, scope: Scope, card_category_id: int, on_bad_date: str = "raise"
 ) -> DataFrame:
@@ -60,16 +83,13 @@ def card_dates(
     scoped = cards.join(people, "taggable_id").select(
         "logbook_id", "taggable_id", "campaign_id", "tag_id", "interact_id"
     )
-    notes = t.notes.select(
-        F.col("id").alias("note_id"), F.col("owner_id").alias("logbook_id"), "text"
-    )
-    return scoped.join(notes, "logbook_id").select(
+    return scoped.join(joinable_notes(t, on_bad_date), "logbook_id").select(
         "note_id",
         "logbook_id",
         F.col("taggable_id").alias("entity_id"),
         "interact_id",
         "campaign_id",
-        note_to_date("text", on_bad_date, context=["logbook_id", "tag_id"]).alias("card_date"),
+        joined_note_date(on_bad_date, context=["logbook_id", "tag_id"]).alias("card_date"),
     )
 
 
@@ -141,7 +161,7 @@ def reported_hire_dates(
         .select(F.col("id").alias("logbook_id"), F.col("taggable_id").alias("entity_id"), "tag_id")
     )
     scoped = members.join(uses, "entity_id")
-    notes = t.notes.select(F.col("owner_id").alias("logbook_id"), "text")
+    notes = joinable_notes(t, on_bad_date).drop("note_id")
     return scoped.join(notes, "logbook_id", "left").select(
         "campaign_id",
         F.col("entity_id").alias("id"),
@@ -149,7 +169,7 @@ def reported_hire_dates(
         "first_name",
         "last_name",
         "logbook_id",
-        note_to_date("text", on_bad_date, context=["logbook_id", "tag_id"]).alias("hire_date"),
+        joined_note_date(on_bad_date, context=["logbook_id", "tag_id"]).alias("hire_date"),
     )
 
 
