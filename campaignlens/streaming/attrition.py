@@ -73,16 +73,21 @@ def series_from_facts(
     return rows.select(*ATTRITION_COLUMNS)
 
 
-def note_dates_lookup(t: CrmTables, out: str) -> DataFrame:
+def note_dates_lookup(t: CrmTables, out: str, on_bad_date: str = "raise") -> DataFrame:
     """The notes as narrow rows (logbook id, note id, date, unreadable), staged once.
 
     Micro-batches join this instead of the notes table, so no batch reads
-    note text. It is written under ``_notes`` on first use and reused after
-    a restart; the notes table is static while the stream runs.
+    note text. With ``on_bad_date='null'`` only notes that read as a date are
+    kept (a card whose notes have no date counts as no card either way), so
+    free-text notes never reach a batch; with 'raise' unreadable notes stay so
+    that one on a card row fails the stream. The lookup is written under
+    ``_notes/<on_bad_date>`` on first use and reused after a restart; the
+    notes table is static while the stream runs.
     """
     spark = t.spark
-    path = f"{out}/{NOTES_LOOKUP}"
-    if not finished(spark, out, NOTES_LOOKUP, f"{NOTES_LOOKUP}/_ready"):
+    path = f"{out}/{NOTES_LOOKUP}/{on_bad_date}"
+    key = f"{NOTES_LOOKUP}-{on_bad_date}"
+    if not finished(spark, out, key, f"{NOTES_LOOKUP}/_ready"):
         parsed = parse_note_date("text")
         lookup = t.notes.select(
             F.col("owner_id").alias("id"),
@@ -90,8 +95,10 @@ def note_dates_lookup(t: CrmTables, out: str) -> DataFrame:
             parsed.alias("note_date"),
             (F.col("text").isNotNull() & parsed.isNull()).alias("unreadable"),
         )
+        if on_bad_date == "null":
+            lookup = lookup.where(F.col("note_date").isNotNull())
         lookup.write.mode("overwrite").parquet(f"{path}/rows")
-        mark_finished(spark, out, [NOTES_LOOKUP], NOTES_LOOKUP, f"{NOTES_LOOKUP}/_ready")
+        mark_finished(spark, out, [key], key, f"{NOTES_LOOKUP}/_ready")
     return spark.read.schema(NOTES_LOOKUP_SCHEMA).parquet(f"{path}/rows")
 
 
@@ -119,7 +126,8 @@ def attrition_batch_writer(
     on_bad_date: str,
 ):
     """The ``foreachBatch`` function of the stream (see the module docstring)."""
-    notes = note_dates_lookup(t, out)
+    _card_date(on_bad_date)
+    notes = note_dates_lookup(t, out, on_bad_date)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", "taggable_id", "campaign_id", "tag_id", "created_at")
