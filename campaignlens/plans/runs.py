@@ -222,7 +222,7 @@ def weekly_attrition_by_campaign(
     facts = reports.attrition_facts(
         t, every, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
     )
-    staged = {name: stage(t.spark, name, df, out, fp) for name, df in facts.items()}
+    staged = stage(t.spark, facts, out, fp)
     ids = reports.scope_ids(t, every)
 
     def compute(batch: list[int]) -> DataFrame:
@@ -251,7 +251,7 @@ def campaign_roster_by_campaign(
     fp = fingerprint(settings)
     every = _campaign_ids(t)
     inputs = reports.roster_inputs(t, every, s.categories, s.on_bad_date)
-    staged = {name: stage(t.spark, name, df, out, fp) for name, df in inputs.items()}
+    staged = stage(t.spark, inputs, out, fp)
 
     def compute(batch: list[int]) -> DataFrame:
         rows = reports.roster_from_inputs(

@@ -125,19 +125,27 @@ def run_per_campaign(
     return todo
 
 
-def stage(spark: SparkSession, name: str, df: DataFrame, out: str, fp: str) -> DataFrame:
-    """Write ``df`` once under ``out/_stage/name`` partitioned by campaign; read it back.
-
-    A stage written by an earlier run with the same settings fingerprint is
-    reused, so a resumed run does not scan the source tables again. Reading
-    back cuts the lineage: later batches filter the stage by campaign and
-    read only those partitions.
+def stage(spark: SparkSession, frames: dict[str, DataFrame], out: str, fp: str) -> dict[str, DataFrame]:
+    """Write each frame once under ``out/_stage/<name>`` partitioned by campaign; read them back.
+
+    Stages written by an earlier run with the same settings fingerprint are
+    reused, so a resumed run does not scan the source tables again; the
+    markers are read once and the stages written now are marked together.
+    Reading back cuts the lineage: later batches filter a stage by campaign
+    and read only those partitions.
     """
-    path = f"{out}/{STAGE_DIR}/{name}"
-    if name not in finished(spark, out, fp, f"{STAGE_DIR}/_ready"):
-        write_partitioned(df, path, rebalance=True)
-        mark_finished(spark, out, [name], fp, f"{STAGE_DIR}/_ready")
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    ready_dir = f"{STAGE_DIR}/_ready"
+    ready = finished(spark, out, fp, ready_dir)
+    written = []
+    for name, df in frames.items():
+        if name not in ready:
+            write_partitioned(df, f"{out}/{STAGE_DIR}/{name}", rebalance=True)
+            written.append(name)
+    mark_finished(spark, out, written, fp, ready_dir)
+    return {
+        name: spark.read.schema(df.schema).parquet(f"{out}/{STAGE_DIR}/{name}").select(*df.columns)
+        for name, df in frames.items()
+    }
 
 
 def read_partitioned(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
