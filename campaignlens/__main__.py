@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"campaignlens {args.job}").getOrCreate()
     if args.shared and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        spark.conf.set("spark.checkpoint.dir", args.shared)
+        spark.sparkContext.setCheckpointDir(args.shared)
     df = getattr(jobs, f"run_{args.job}")(spark, args.tables)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
