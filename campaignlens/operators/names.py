@@ -102,15 +102,25 @@ def count_per_partition(deduped: DataFrame, keys: list[str] | None = None) -> Da
 
 
 def with_partition_count(deduped: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Put each external id's key count on its rows (NULL-safe join on the id)."""
+    """Put each external id's key count on its rows (NULL ids counted as one id).
+
+    Rows with an id join their per-id counts on (keys, id). Rows without an
+    id all share one count per ``keys`` group, as NULLs form one group in
+    SQL; however many they are, they never meet in one join partition. Their
+    counts are one row per ``keys`` group, broadcast to them: ``keys`` is a
+    coarse grouping such as the campaign, so that table is no larger than
+    the campaigns table. With no keys the count is one number, a scalar
+    subquery.
+    """
     k = list(keys or [])
-    counts = count_per_partition(deduped, k).select(
-        *[F.col(c).alias(f"_count_{c}") for c in k],
-        F.col("interact_id").alias("_count_interact_id"),
-        "abid_count",
-    )
-    cond = [F.col(c) == F.col(f"_count_{c}") for c in k] + [
-        F.col("interact_id").eqNullSafe(F.col("_count_interact_id"))
-    ]
-    joined = deduped.join(counts, cond)
-    return joined.select(*deduped.columns, "abid_count")
+    has_id = F.col("interact_id").isNotNull()
+    with_id = deduped.where(has_id)
+    no_id = deduped.where(~has_id)
+    counted = with_id.join(count_per_partition(with_id, k), [*k, "interact_id"])
+    if k:
+        null_counts = no_id.groupBy(*k).agg(F.count(F.lit(1)).alias("abid_count"))
+        counted_no_id = no_id.join(F.broadcast(null_counts), k)
+    else:
+        counted_no_id = no_id.withColumn("abid_count", no_id.select(F.count(F.lit(1))).scalar())
+    cols = [*deduped.columns, "abid_count"]
+    return counted.select(*cols).unionByName(counted_no_id.select(*cols))

@@ -285,12 +285,16 @@ def contact_list(
 # ---------------------------------------------------------------- names
 
 
-def name_index_rows(t: CrmTables, scope: Scope) -> DataFrame:
-    """Normalized name keys per external id for the campaigns in scope, unsorted."""
+def name_key_rows(t: CrmTables, scope: Scope) -> DataFrame:
+    """The best variant per (campaign, external id, normalized key), without key counts."""
     members = member_rows(t, scope)
     variants = name_variants(members, keep=["campaign_id"])
-    deduped = dedupe_by_priority(variants, keys=["campaign_id"])
-    counted = with_partition_count(deduped, keys=["campaign_id"])
+    return dedupe_by_priority(variants, keys=["campaign_id"])
+
+
+def name_index_rows(t: CrmTables, scope: Scope) -> DataFrame:
+    """Normalized name keys per external id for the campaigns in scope, unsorted."""
+    counted = with_partition_count(name_key_rows(t, scope), keys=["campaign_id"])
     return counted.select(
         "campaign_id",
         "interact_id",
@@ -484,11 +488,11 @@ def name_key_matches(t: CrmTables, campaign_a: int, campaign_b: int) -> DataFram
     pair, so its size is set by how many ids share each key.
     """
     def side(campaign: int, suffix: str) -> DataFrame:
-        rows = name_index_rows(t, campaign).where(F.col("interact_id").isNotNull())
+        rows = name_key_rows(t, campaign).where(F.col("interact_id").isNotNull())
         return rows.select(
             "simplified_name",
             F.col("interact_id").alias(f"interact_id_{suffix}"),
-            F.col("match_key").alias(f"match_key_{suffix}"),
+            display_key(" | ", "name_key", "interact_id").alias(f"match_key_{suffix}"),
         )
 
     pairs = side(campaign_a, "a").join(side(campaign_b, "b"), "simplified_name")

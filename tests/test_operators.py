@@ -137,6 +137,20 @@ def test_name_dedupe_matches_brute_force(spark, seed):
     assert_same_rows(got, _brute_name_index(rows), "name index")
 
 
+def test_key_counts_per_campaign_count_missing_ids_as_one_id(spark):
+    rows = [
+        (1, "a", "x"), (1, "a", "y"), (1, None, "x"), (1, None, "y"), (1, None, "z"),
+        (2, "a", "x"), (2, None, "x"), (3, "b", "x"),
+    ]
+    deduped = spark.createDataFrame(rows, "campaign_id BIGINT, interact_id STRING, simplified_name STRING")
+    got = name_ops.with_partition_count(deduped, keys=["campaign_id"]).collect()
+    expected = [
+        (1, "a", "x", 2), (1, "a", "y", 2), (1, None, "x", 3), (1, None, "y", 3), (1, None, "z", 3),
+        (2, "a", "x", 1), (2, None, "x", 1), (3, "b", "x", 1),
+    ]
+    assert_same_rows(got, expected, "key counts per campaign")
+
+
 def _exit_rows(seed: int, n: int = 300):
     rnd = random.Random(seed)
     base = _dt.date(2024, 8, 12)
