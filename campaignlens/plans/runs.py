@@ -163,25 +163,55 @@ def settings_record(s: ReportSettings) -> dict:
     }
 
 
+SCOPE_DIR = "_scope"
+
+
+def report_scope_tables(t: CrmTables, s: ReportSettings, out: str, fp: str) -> CrmTables:
+    """The tables the five reports read, with the logbook cut to the rows they can touch.
+
+    The reports read logbook rows of their campaigns (the report campaign and
+    the contact list's campaigns) and hire-date rows of any campaign. Those
+    rows, soft-deleted ones included, are written once under ``out/_scope``
+    and read back, so the largest table is scanned once for the run instead
+    of once or twice per report. Every other table is read as it is.
+    """
+    spark = t.spark
+    campaigns = sorted(set(s.campaign_ids) | {s.campaign_id})
+    keep = F.col("campaign_id").isin(campaigns)
+    if s.hire_date_tag_id is not None:
+        keep = keep | (F.col("tag_id") == F.lit(s.hire_date_tag_id))
+    path = f"{out}/{SCOPE_DIR}/taggable_logbook"
+    ready_dir = f"{SCOPE_DIR}/_ready"
+    if "taggable_logbook" not in finished(spark, out, fp, ready_dir):
+        t.logbook.where(keep).hint("rebalance").write.mode("overwrite").parquet(path)
+        mark_finished(spark, out, ["taggable_logbook"], fp, ready_dir)
+    frames = {name: t.table(name) for name in TABLE_NAMES if name != "taggable_logbook"}
+    frames["taggable_logbook"] = spark.read.schema(t.logbook.schema).parquet(path)
+    return CrmTables.from_frames(spark, frames)
+
+
 def campaign_report_run(t: CrmTables, s: ReportSettings, out: str, resume: bool = True) -> DataFrame:
     """Run the five reports for one setting and store each as its own table.
 
-    Parameters are validated first. With ``on_bad_date='raise'`` the notes
-    in every report's scope are checked before anything is written, so a
-    bad note fails the run with no report marked done. A report is marked
+    Parameters are validated first. The logbook rows the reports can touch
+    are then staged once (``report_scope_tables``) and every report reads
+    that slice. With ``on_bad_date='raise'`` the notes in every report's
+    scope are checked before any report is written, so a bad note fails the
+    run with no report marked done. A report is marked
     done only after its table is written; a resumed run with the same
     settings skips reports already done. Returns rows per stored report.
     """
     spark = t.spark
     validate_settings(t, s)
+    fp = fingerprint(settings_record(s))
+    scoped = report_scope_tables(t, s, out, fp)
     if s.on_bad_date == "raise":
-        bad = bad_notes_in_report_scope(t, s).select("note_id", "text").limit(5).collect()
+        bad = bad_notes_in_report_scope(scoped, s).select("note_id", "text").limit(5).collect()
         if bad:
             sample = ", ".join(f"{r['note_id']}: {r['text']!r}" for r in bad)
             raise ValueError(f"unreadable date notes in report scope (first ones: {sample})")
-    fp = fingerprint(settings_record(s))
     done = finished(spark, out, fp, DONE_DIR) if resume else set()
-    for name, df in report_frames(t, s).items():
+    for name, df in report_frames(scoped, s).items():
         if name in done:
             continue
         df.write.mode("overwrite").parquet(f"{out}/{name}")

@@ -88,6 +88,19 @@ def test_campaign_report_run_counts_match_reports_and_skips_done(spark, small):
     assert again == counts
 
 
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_campaign_report_run_stores_the_reports_of_the_full_tables(spark, tables, request):
+    # The run reads a staged slice of the logbook; each stored report must
+    # hold exactly the rows the report gives over the full tables.
+    t = load_tables(spark, request.getfixturevalue(tables))
+    s = resolve_settings(t, on_bad_date="null", as_of=AS_OF)
+    out = new_output_dir(spark, "test_report_run_rows")
+    runs.campaign_report_run(t, s, out)
+    for name, df in runs.report_frames(t, s).items():
+        stored = spark.read.parquet(f"{out}/{name}")
+        assert_same_rows(stored.collect(), df.select(stored.columns).collect(), name)
+
+
 def test_campaign_report_run_raise_fails_before_marking_anything(spark, small):
     t, s = small
     strict = s.with_(on_bad_date="raise")
