@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
+import io
+import re
 
 import pytest
 
@@ -89,3 +92,31 @@ def test_logbook_filters_reach_the_scan(spark, sf001):
     df = jobs.run_weekly_attrition(spark, sf001)
     scans = [line for line in _plan(df).split("\n") if "taggable_logbook.parquet" in line]
     assert scans and all("PushedFilters: [" in s and "IsNull(deleted_at)" in s for s in scans)
+
+
+def _shuffle_inputs(df) -> list[str]:
+    """The input column lists of the plan's shuffles, from the formatted plan."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    blocks = [b for b in buf.getvalue().split("\n\n") if re.match(r"\(\d+\) Exchange", b)]
+    return [m.group(1) for b in blocks for m in [re.search(r"Input \[\d+\]: \[(.*)\]", b)] if m]
+
+
+@pytest.mark.parametrize("name", ["weekly_attrition", "hire_date_report", "campaign_roster"])
+def test_note_text_never_crosses_a_shuffle_when_bad_notes_read_as_null(spark, sf001, name):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        inputs = _shuffle_inputs(getattr(jobs, f"run_{name}")(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("note_date#" in i for i in inputs)
+    assert not any(re.search(r"\btext#", i) for i in inputs)
+
+
+def test_people_without_an_id_are_not_joined_on_the_id(spark, sf001):
+    # A NULL-safe join on the id is planned with coalesce(interact_id, ...) as
+    # a join key, which sends every id-less row to one partition.
+    joins = [line for line in _plan(jobs.run_name_index(spark, sf001)).split("\n") if "Join" in line]
+    assert joins and not any("coalesce(interact_id" in line for line in joins)
