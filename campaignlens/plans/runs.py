@@ -26,23 +26,43 @@ from campaignlens.plans.storage import (
     stage,
     write_partitioned,
 )
-from campaignlens.sources.crm import TABLE_NAMES, CrmTables, table_scan
+from campaignlens.sources.crm import TABLE_NAMES, CrmTables, table_path, table_scan
 
 # ------------------------------------------------------------------ loading
 
 
+# Tables stored partitioned by campaign: reports scoped to campaigns then read
+# only those campaigns' folders instead of the whole table.
+PARTITIONED_BY_CAMPAIGN = ("taggable_logbook", "campaigns_entities")
+
+
 def crm_tables_load(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Read the nine CRM tables in their declared schemas and store each one.
 
     Missing columns fail before anything is written; values that cannot be
-    cast fail the write. Rows are kept as they are. Returns one row per
-    table with the number of rows stored.
+    cast fail the write. Rows are kept as they are. Each table is stored as
+    ``out/<table>.parquet``, so ``load_tables(spark, out)`` reads the stored
+    set. The logbook and the memberships are stored partitioned by campaign,
+    so a report scoped to some campaigns reads only their folders (partition
+    pruning); rows are rebalanced by campaign before the write, which splits
+    a large campaign over several tasks and files. A load replaces whatever
+    was stored there before. Returns one row per table with the number of
+    rows stored.
     """
     frames = {name: table_scan(spark, source, name) for name in TABLE_NAMES}
     counts = []
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+        path = table_path(out, name)
+        writer = df.write.mode("overwrite")
+        if name in PARTITIONED_BY_CAMPAIGN:
+            writer = (
+                df.hint("rebalance", "campaign_id")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("campaign_id")
+            )
+        writer.parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from campaignlens.plans import jobs, reports, runs
 from campaignlens.plans.settings import resolve_settings
 from campaignlens.plans.storage import DONE_DIR, fingerprint, finished, new_output_dir
-from campaignlens.sources.crm import TABLE_NAMES, MissingColumnError, load_tables, stream_path, table_path
+from campaignlens.sources.crm import (
+    TABLE_NAMES,
+    MissingColumnError,
+    load_tables,
+    stream_path,
+    table_path,
+    table_scan,
+)
 from campaignlens.streaming.attrition import run_attrition_stream
 from helpers import assert_same_rows
 
@@ -24,14 +31,37 @@ def small(spark, sf0001):
     return t, resolve_settings(t, on_bad_date="null", as_of=AS_OF)
 
 
-def test_crm_tables_load_counts_and_stores_every_row(spark, sf0001):
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_crm_tables_load_counts_and_stores_every_row(spark, tables, request):
+    source = request.getfixturevalue(tables)
     out = new_output_dir(spark, "test_load")
-    got = {r["table_name"]: r["row_count"] for r in runs.crm_tables_load(spark, sf0001, out).collect()}
+    got = {r["table_name"]: r["row_count"] for r in runs.crm_tables_load(spark, source, out).collect()}
     assert set(got) == set(TABLE_NAMES)
     for name in TABLE_NAMES:
-        assert got[name] == spark.read.parquet(table_path(sf0001, name)).count()
-        stored = spark.read.parquet(f"{out}/{name}")
-        assert stored.exceptAll(spark.read.parquet(table_path(sf0001, name)).select(stored.columns)).count() == 0
+        assert got[name] == spark.read.parquet(table_path(source, name)).count()
+        stored, original = table_scan(spark, out, name), table_scan(spark, source, name)
+        assert stored.exceptAll(original).count() == 0
+        assert original.exceptAll(stored).count() == 0
+
+
+def test_reports_read_only_their_campaigns_from_loaded_tables(spark, sf0001):
+    out = new_output_dir(spark, "test_load_pruning")
+    runs.crm_tables_load(spark, sf0001, out)
+    for name in runs.PARTITIONED_BY_CAMPAIGN:
+        assert any(p.name.startswith("campaign_id=") for p in _folders(table_path(out, name)))
+    source_run = jobs.run_weekly_attrition(spark, sf0001)
+    stored_run = jobs.run_weekly_attrition(spark, out)
+    assert_same_rows(stored_run.collect(), source_run.collect(), "attrition from loaded tables")
+    plan = stored_run._jdf.queryExecution().executedPlan().toString()
+    # Logbook scans, known by their columns (the location is shortened in plan text).
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "deleted_at#" in line]
+    assert scans and all("campaign_id" in line.split("PartitionFilters: [")[1] for line in scans)
+
+
+def _folders(path: str):
+    import pathlib
+
+    return [p for p in pathlib.Path(path.removeprefix("file:")).iterdir() if p.is_dir()]
 
 
 def test_crm_tables_load_fails_on_missing_or_unreadable_column(spark, sf0001, tmp_path):
