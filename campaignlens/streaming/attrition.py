@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from campaignlens.functions.dates import parse_note_date, report_period, timestamp_to_date, week_start
 from campaignlens.operators.tags import first_card_date
@@ -223,7 +224,9 @@ def read_series(t: CrmTables, out: str, campaign_id: int, start_date="2024-08-15
     spark = t.spark
     try:
         return spark.read.parquet(f"{out}/{SERIES}").orderBy("week_start")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         period = report_period(start_date, as_of)
         ids = spark.range(1).select(F.lit(campaign_id).cast("bigint").alias("campaign_id"))
         zero = F.lit(0).cast("bigint")
