@@ -34,7 +34,7 @@ from campaignlens.operators.members import (
     suppressing_tags,
 )
 from campaignlens.operators.names import dedupe_by_priority, name_variants, with_partition_count
-from campaignlens.operators.scope import Scope, as_list
+from campaignlens.operators.scope import Scope, as_list, in_scope
 from campaignlens.operators.tags import (
     Dimension,
     active_tags,
@@ -254,7 +254,14 @@ def contact_list_rows(
     kept = suppress_tagged(members, suppressors).where(
         F.col("latest_assessment_level") != F.lit(excluded_level)
     )
-    owners = kept.select("entity_id")
+    # Contacts are looked up for every member of the listed campaigns at the
+    # kept level: a superset of the kept people, read from one scan of the
+    # memberships. The left joins from ``kept`` keep only kept people's slots.
+    # Using ``kept`` itself would repeat the suppression, logbook scan
+    # included, once per contact table.
+    owners = t.memberships.where(
+        in_scope("campaign_id", scope) & (F.col("latest_assessment_level") != F.lit(excluded_level))
+    ).select("entity_id")
     emails = contact_slots(t.emails, owners, "email", "email", slots, bad_status)
     phones = contact_slots(t.phones, owners, "number", "phone", slots, bad_status)
     out = kept.join(emails, "entity_id", "left").join(phones, "entity_id", "left")
