@@ -573,6 +573,7 @@ def run_weekly_attrition_stream(spark: SparkSession, source: str) -> DataFrame:
     return run_attrition_stream(
         t, stream_path(source, "taggable_logbook"), out, s.campaign_id,
         c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date,
+        base_path=source,
     )
 
 

@@ -173,15 +173,21 @@ def start_attrition_stream(
     on_bad_date: str = "raise",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    base_path: str | None = None,
 ):
     """Start the streaming query; returns the ``StreamingQuery``.
 
     ``logbook_path`` is a folder (or file pattern) of Parquet logbook files
-    in the declared schema. Rows outside the campaign and soft-deleted rows
-    are dropped before the batch function sees them.
+    in the declared schema. When the logbook is stored partitioned by
+    campaign (``campaign_id=<id>`` folders), give the folder above it as
+    ``base_path`` so the campaign is read from the folder names; the campaign
+    filter then skips other campaigns' folders. Rows outside the campaign and
+    soft-deleted rows are dropped before the batch function sees them.
     """
     spark = t.spark
     reader = spark.readStream.schema(declared_schema("taggable_logbook"))
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(logbook_path).where(
@@ -207,11 +213,12 @@ def run_attrition_stream(
     as_of=None,
     on_bad_date: str = "raise",
     max_files_per_trigger: int | None = None,
+    base_path: str | None = None,
 ) -> DataFrame:
     """Process every logbook row available now, then return the stored series."""
     query = start_attrition_stream(
         t, logbook_path, out, campaign_id, card_category_id, exit_category_id,
-        start_date, as_of, on_bad_date, max_files_per_trigger, available_now=True,
+        start_date, as_of, on_bad_date, max_files_per_trigger, available_now=True, base_path=base_path,
     )
     query.awaitTermination()
     if query.exception() is not None:

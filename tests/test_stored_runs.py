@@ -56,6 +56,9 @@ def test_reports_read_only_their_campaigns_from_loaded_tables(spark, sf0001):
     # Logbook scans, known by their columns (the location is shortened in plan text).
     scans = [line for line in plan.split("\n") if "FileScan" in line and "deleted_at#" in line]
     assert scans and all("campaign_id" in line.split("PartitionFilters: [")[1] for line in scans)
+    # The stream reads the partitioned logbook too, taking the campaign from the folder names.
+    streamed = jobs.run_weekly_attrition_stream(spark, out)
+    assert_same_rows(streamed.collect(), source_run.select(streamed.columns).collect(), "stream from loaded tables")
 
 
 def _folders(path: str):
