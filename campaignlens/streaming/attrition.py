@@ -24,6 +24,7 @@ the last committed batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -42,6 +43,10 @@ CHECKPOINT = "_checkpoint"
 NOTES_LOOKUP = "_notes"
 NOTES_LOOKUP_SCHEMA = "id BIGINT, note_id BIGINT, note_date DATE, unreadable BOOLEAN"
 
+# Card rows of one micro-batch are broadcast to the people and notes lookups
+# when there are at most this many (about 20 MB with their people columns).
+BROADCAST_CARD_ROWS = 200_000
+
 CARD_FACT_SCHEMA = "campaign_id BIGINT, entity_id BIGINT, interact_id STRING, card_date DATE, batch_id BIGINT"
 EXIT_FACT_SCHEMA = (
     "campaign_id BIGINT, logbook_id BIGINT, taggable_id BIGINT, exit_date DATE, "
@@ -131,30 +136,41 @@ def attrition_batch_writer(
     notes = note_dates_lookup(t, out, on_bad_date)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "taggable_id", "campaign_id", "tag_id", "created_at")
-        tags = t.tags.select(F.col("id").alias("tag_id"), "tag_category_id")
-        tagged = rows.join(tags, "tag_id")
-        card_rows = tagged.where(F.col("tag_category_id") == F.lit(card_category_id))
-        people = t.entities.select(F.col("id").alias("taggable_id"), "interact_id")
-        cards = (
-            card_rows.join(people, "taggable_id")
-            .join(notes, "id")
-            .select(
+        rows = batch.select("id", "taggable_id", "campaign_id", "tag_id", "created_at").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            tags = t.tags.select(F.col("id").alias("tag_id"), "tag_category_id")
+            tagged = rows.join(tags, "tag_id")
+            card_rows = tagged.where(F.col("tag_category_id") == F.lit(card_category_id))
+            people = t.entities.select(F.col("id").alias("taggable_id"), "interact_id")
+            # Spark cannot size a micro-batch before reading it, so it would
+            # shuffle the people and notes lookups whole on every trigger.
+            # Counted first, a small batch of card rows is sent to every task
+            # instead; a larger one is joined by shuffling as usual.
+            small = card_rows.count() <= BROADCAST_CARD_ROWS
+            with_people = (F.broadcast(card_rows) if small else card_rows).join(people, "taggable_id")
+            cards = (
+                (F.broadcast(with_people) if small else with_people)
+                .join(notes, "id")
+                .select(
+                    "campaign_id",
+                    F.col("taggable_id").alias("entity_id"),
+                    "interact_id",
+                    _card_date(on_bad_date).alias("card_date"),
+                )
+            )
+            exits = tagged.where(F.col("tag_category_id") == F.lit(exit_category_id)).select(
                 "campaign_id",
-                F.col("taggable_id").alias("entity_id"),
-                "interact_id",
-                _card_date(on_bad_date).alias("card_date"),
+                F.col("id").alias("logbook_id"),
+                "taggable_id",
+                timestamp_to_date("created_at").alias("exit_date"),
+                week_start("created_at").alias("week_start"),
             )
-        )
-        exits = tagged.where(F.col("tag_category_id") == F.lit(exit_category_id)).select(
-            "campaign_id",
-            F.col("id").alias("logbook_id"),
-            "taggable_id",
-            timestamp_to_date("created_at").alias("exit_date"),
-            week_start("created_at").alias("week_start"),
-        )
-        _write_facts(cards, f"{out}/{CARD_FACTS}", batch_id)
-        _write_facts(exits, f"{out}/{EXIT_FACTS}", batch_id)
+            _write_facts(cards, f"{out}/{CARD_FACTS}", batch_id)
+            _write_facts(exits, f"{out}/{EXIT_FACTS}", batch_id)
+        finally:
+            rows.unpersist()
         series = series_from_facts(t, out, campaign_id, start_date, as_of)
         series.write.mode("overwrite").parquet(f"{out}/{SERIES}")
 

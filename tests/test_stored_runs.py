@@ -169,6 +169,15 @@ def test_stream_ends_equal_to_batch_and_survives_restart(spark, small, tmp_path)
     assert_same_rows(restarted, batch, "restarted stream")
 
 
+def test_stream_joins_large_batches_by_shuffling_with_the_same_series(spark, sf0001, monkeypatch):
+    from campaignlens.streaming import attrition
+
+    monkeypatch.setattr(attrition, "BROADCAST_CARD_ROWS", 0)
+    streamed = jobs.run_weekly_attrition_stream(spark, sf0001)
+    batch = jobs.run_weekly_attrition(spark, sf0001)
+    assert_same_rows(streamed.collect(), batch.select(streamed.columns).collect(), "stream without broadcast")
+
+
 def test_job_entry_points_store_under_shared_folder(spark, sf0001):
     rows = jobs.run_name_index_by_campaign(spark, sf0001)
     assert set(rows.columns) >= {"campaign_id", "simplified_name", "abid_count"}
