@@ -192,8 +192,10 @@ def report_scope_tables(t: CrmTables, s: ReportSettings, out: str, fp: str) -> C
     The reports read logbook rows of their campaigns (the report campaign and
     the contact list's campaigns) and hire-date rows of any campaign. Those
     rows, soft-deleted ones included, are written once under ``out/_scope``
-    and read back, so the largest table is scanned once for the run instead
-    of once or twice per report. Every other table is read as it is.
+    partitioned by campaign and read back, so the largest table is scanned
+    once for the run instead of once or twice per report, and a report on one
+    campaign reads only that campaign's part of the slice (plus the hire-date
+    rows). Every other table is read as it is.
     """
     spark = t.spark
     campaigns = sorted(set(s.campaign_ids) | {s.campaign_id})
@@ -203,7 +205,14 @@ def report_scope_tables(t: CrmTables, s: ReportSettings, out: str, fp: str) -> C
     path = f"{out}/{SCOPE_DIR}/taggable_logbook"
     ready_dir = f"{SCOPE_DIR}/_ready"
     if "taggable_logbook" not in finished(spark, out, fp, ready_dir):
-        t.logbook.where(keep).hint("rebalance").write.mode("overwrite").parquet(path)
+        (
+            t.logbook.where(keep)
+            .hint("rebalance", "campaign_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("campaign_id")
+            .parquet(path)
+        )
         mark_finished(spark, out, ["taggable_logbook"], fp, ready_dir)
     frames = {name: t.table(name) for name in TABLE_NAMES if name != "taggable_logbook"}
     frames["taggable_logbook"] = spark.read.schema(t.logbook.schema).parquet(path)
