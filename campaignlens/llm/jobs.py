@@ -11,6 +11,9 @@ from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.packing import pack_documents
 from campaignlens.llm.quality_model import RuleModel, fit_quality_model, text_statistics
 from campaignlens.llm.quality_rules import BASE_POLICY, CORPUS_POLICY, rejected, rule_ledger
+from campaignlens.llm.training_order import write_training_order
+from campaignlens.llm.warc import read_archives, verified_digest, write_pages
+from campaignlens.plans.storage import new_output_dir
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -58,3 +61,28 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of at most 4096 tokens."""
     return pack_documents(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), with_ids=False)
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as shuffled token shards; the index has a row per sequence."""
+    out = new_output_dir(spark, "training-order")
+    index = write_training_order(
+        table(spark, folder, "documents"), f"{out}/shards", vocabulary("word_bpe_49k.json"), end_id=49407, vocabulary_size=49408
+    )
+    return _stored(index, f"{out}/index")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC, read the archives back and list their records."""
+    out = new_output_dir(spark, "archived-pages")
+    files = _stored(write_pages(table(spark, folder, "pages"), f"{out}/archives"), f"{out}/files")
+    digest = verified_digest(F.col("payload_digest"), F.col("payload"))
+    length = F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes")
+    return read_archives(files).select(
+        "page_id", length.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to", "target_uri"
+    )

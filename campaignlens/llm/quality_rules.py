@@ -55,7 +55,7 @@ RULES = (
     Rule(0, "too_short", lambda m: m["n_words"] < 20),
     Rule(1, "repeated_windows", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
     Rule(2, "symbols", lambda m: 100 * m["n_symbols"] > 3 * m["word_chars"]),
-    Rule(3, "repeated_lines", lambda m: 100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    Rule(3, "repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
     Rule(4, "upper_case", lambda m: 100 * m["n_upper"] > 40 * m["word_chars"]),
     Rule(5, "long_words", lambda m: m["word_chars"] > 20 * m["n_words"]),
 )
