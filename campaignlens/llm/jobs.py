@@ -11,14 +11,21 @@ from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.packing import pack_documents
 from campaignlens.llm.quality_model import RuleModel, fit_quality_model, text_statistics
 from campaignlens.llm.quality_rules import BASE_POLICY, CORPUS_POLICY, rejected, rule_ledger
+from campaignlens.llm.segmentation import segment_documents
+from campaignlens.llm.templates import extract_main_text
 from campaignlens.llm.training_order import write_training_order
 from campaignlens.llm.warc import read_archives, verified_digest, write_pages
 from campaignlens.plans.storage import new_output_dir
 
 
-def vocabulary(name: str, folder: str | None = None) -> str:
-    """The text of a tokenizer file; ``folder`` defaults to the variable TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def vocabulary(name: str) -> str:
+    """The text of a tokenizer file."""
+    with open(tokenizer_path(name), encoding="utf-8") as f:
         return f.read()
 
 
@@ -86,3 +93,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(files).select(
         "page_id", length.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to", "target_uri"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best segmentations of every document into pieces."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        return segment_documents(table(spark, folder, "documents"), f.read())

@@ -2,8 +2,7 @@
 
 The vocabulary file is a ``tokenizers`` JSON whose pre-tokenizer never lets a
 token cross white space, so the ids of a text are the ids of its words, one
-after another. A task sees the same words again and again; `WordBpe` keeps
-each word's ids and looks later occurrences up.
+after another, and a table of words seen before gives nearly all of them.
 
 New words are encoded by ``tiktoken`` over the same merges: the end-of-word
 mark of the vocabulary is written as a line feed, which no word contains.
@@ -22,9 +21,9 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from campaignlens.llm.word_table import WordTable
+
 END_OF_WORD = "</w>"
-# Words kept by a worker before the cache starts anew; about 300 MB.
-CACHED_WORDS = 2_000_000
 # str.split() also splits at these four control characters, which are no white space to a vocabulary.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 WORDS = regex.compile(r"[^\p{White_Space}]+")
@@ -54,14 +53,7 @@ class WordBpe:
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         self._split = regex.compile(pattern)
         self._odd = regex.compile("|".join([r"[^\x00-\u024f\u2010-\u2027]", *map(regex.escape, sorted(added))]))
-        self._start()
-
-    def _start(self) -> None:
-        self._number: dict[str, int] = {}
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._begin = np.zeros(1 << 16, np.int64)
-        self._length = np.zeros(1 << 16, np.int32)
-        self._used = 0
+        self._table = WordTable(lambda word: [(0.0, self._encode_word(word))])
 
     def _encode_word(self, word: str) -> list[int]:
         if not self._odd.search(word):
@@ -69,41 +61,10 @@ class WordBpe:
             return self._fast.encode_ordinary("\n".join(parts) + "\n") if parts else []
         return self._exact.encode(word, add_special_tokens=False).ids
 
-    def _learn(self, words: list[str]) -> None:
-        first = len(self._number)
-        ids = [self._encode_word(w) for w in words]
-        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
-        total = int(lengths.sum())
-        while first + len(words) > len(self._begin):
-            self._begin = np.concatenate([self._begin, np.zeros_like(self._begin)])
-            self._length = np.concatenate([self._length, np.zeros_like(self._length)])
-        while self._used + total > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[self._used : self._used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
-        self._length[first : first + len(words)] = lengths
-        self._begin[first : first + len(words)] = self._used + np.cumsum(lengths) - lengths
-        self._used += total
-        self._number.update(zip(words, range(first, first + len(words)), strict=True))
-
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; none for a null or blank one."""
         words = (WORDS.findall(text) if SEPARATORS.search(text) else text.split()) if text else []
-        if not words:
-            return np.zeros(0, np.uint32)
-        number = self._number
-        try:
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(number) > CACHED_WORDS:
-                self._start()
-                number = self._number
-            self._learn([w for w in dict.fromkeys(words) if w not in number])
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        lengths = self._length[at]
-        ends = np.cumsum(lengths)
-        out = np.arange(int(ends[-1]), dtype=np.int64)
-        out += np.repeat(self._begin[at] - (ends - lengths), lengths)
-        return self._ids[out]
+        return self._table.joined(self._table.numbers(words))
 
 
 @lru_cache(maxsize=2)
