@@ -10,12 +10,14 @@ with ``--py-files``) followed by the same arguments.
 tables. Jobs that store results write under ``spark.checkpoint.dir``; give
 ``--shared`` only when the session has none set. With ``--output`` the
 result is written as Parquet (replacing that folder), else ``--show`` rows
-are printed.
+are printed. ``--store`` is where a job that stores its results keeps them: a
+second call with the same folder resumes a stopped run or replaces a finished one.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from campaignlens.plans import jobs
@@ -33,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=job_names())
     run.add_argument("--tables", required=True, help="folder of the CRM tables")
     run.add_argument("--shared", help="shared folder for stored output, when spark.checkpoint.dir is unset")
+    run.add_argument("--store", help="folder of a job that stores its results; give it again to resume or replace them")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
     args = parser.parse_args(argv)
@@ -47,7 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"campaignlens {args.job}").getOrCreate()
     if args.shared and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(args.shared)
-    df = getattr(jobs, f"run_{args.job}")(spark, args.tables)
+    job = getattr(jobs, f"run_{args.job}")
+    if args.store and "output" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} stores nothing, so it takes no --store")
+    df = job(spark, args.tables, args.store) if args.store else job(spark, args.tables)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:

@@ -107,9 +107,8 @@ def with_partition_count(deduped: DataFrame, keys: list[str] | None = None) -> D
     Rows with an id join their per-id counts on (keys, id). Rows without an
     id all share one count per ``keys`` group, as NULLs form one group in
     SQL; however many they are, they never meet in one join partition. Their
-    counts are one row per ``keys`` group, broadcast to them: ``keys`` is a
-    coarse grouping such as the campaign, so that table is no larger than
-    the campaigns table. With no keys the count is one number, a scalar
+    counts are one row per ``keys`` group, a table no larger than the campaigns
+    table where ``keys`` is the campaign, which Spark broadcasts by its size. With no keys the count is one number, a scalar
     subquery.
     """
     k = list(keys or [])
@@ -119,7 +118,7 @@ def with_partition_count(deduped: DataFrame, keys: list[str] | None = None) -> D
     counted = with_id.join(count_per_partition(with_id, k), [*k, "interact_id"])
     if k:
         null_counts = no_id.groupBy(*k).agg(F.count(F.lit(1)).alias("abid_count"))
-        counted_no_id = no_id.join(F.broadcast(null_counts), k)
+        counted_no_id = no_id.join(null_counts, k)
     else:
         counted_no_id = no_id.withColumn("abid_count", no_id.select(F.count(F.lit(1))).scalar())
     cols = [*deduped.columns, "abid_count"]

@@ -434,12 +434,12 @@ def run_project_columns(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def run_name_key_matches(spark: SparkSession, source: str) -> DataFrame:
-    """Name-key matches between the two largest campaigns' name indexes."""
+def run_shared_name_keys(spark: SparkSession, source: str) -> DataFrame:
+    """People of the two largest campaigns whose name indexes share a key."""
     t, s = _setup(spark, source)
     ids = list(s.campaign_ids)
     other = ids[1] if len(ids) > 1 else ids[0]
-    return reports.name_key_matches(t, ids[0], other)
+    return reports.shared_name_keys(t, ids[0], other)
 
 
 # ------------------------------------------------------------------ hire dates
@@ -514,62 +514,65 @@ def run_filter_equals(spark: SparkSession, source: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ stored runs
+#
+# ``output`` names the folder to store in. Given again, it lets a stopped run go
+# on and a finished one be replaced; without it, every call has a new folder.
 
 
-def run_crm_tables_load(spark: SparkSession, source: str) -> DataFrame:
+def run_crm_tables_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read, check and store the nine CRM tables; rows per table."""
-    return runs.crm_tables_load(spark, source, new_output_dir(spark, "crm_tables_load"))
+    return runs.crm_tables_load(spark, source, output or new_output_dir(spark, "crm_tables_load"))
 
 
-def run_campaign_report_run(spark: SparkSession, source: str) -> DataFrame:
+def run_campaign_report_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """All five reports for the default settings, stored; rows per report."""
     t, s = _setup(spark, source)
-    return runs.campaign_report_run(t, s, new_output_dir(spark, "campaign_report_run"))
+    return runs.campaign_report_run(t, s, output or new_output_dir(spark, "campaign_report_run"))
 
 
-def run_weekly_attrition_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+def run_weekly_attrition_by_campaign(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Weekly attrition of every campaign, stored per campaign."""
     t, s = _setup(spark, source)
-    return runs.weekly_attrition_by_campaign(t, s, new_output_dir(spark, "weekly_attrition_by_campaign"))
+    return runs.weekly_attrition_by_campaign(t, s, output or new_output_dir(spark, "weekly_attrition_by_campaign"))
 
 
-def run_campaign_roster_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+def run_campaign_roster_by_campaign(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Roster of every campaign, stored per campaign."""
     t, s = _setup(spark, source)
-    return runs.campaign_roster_by_campaign(t, s, new_output_dir(spark, "campaign_roster_by_campaign"))
+    return runs.campaign_roster_by_campaign(t, s, output or new_output_dir(spark, "campaign_roster_by_campaign"))
 
 
-def run_hire_date_report_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+def run_hire_date_report_by_campaign(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Hire-date classification of every campaign, stored per campaign."""
     t, s = _setup(spark, source)
-    return runs.hire_date_report_by_campaign(t, s, new_output_dir(spark, "hire_date_report_by_campaign"))
+    return runs.hire_date_report_by_campaign(t, s, output or new_output_dir(spark, "hire_date_report_by_campaign"))
 
 
-def run_name_index_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+def run_name_index_by_campaign(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Name lookup table of every campaign, stored per campaign."""
     t, s = _setup(spark, source)
-    return runs.name_index_by_campaign(t, s, new_output_dir(spark, "name_index_by_campaign"))
+    return runs.name_index_by_campaign(t, s, output or new_output_dir(spark, "name_index_by_campaign"))
 
 
-def run_card_signings_by_week_by_campaign(spark: SparkSession, source: str) -> DataFrame:
+def run_card_signings_by_week_by_campaign(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Weekly card signings of every campaign, stored per campaign."""
     t, s = _setup(spark, source)
-    return runs.card_signings_by_campaign(t, s, new_output_dir(spark, "card_signings_by_week_by_campaign"))
+    return runs.card_signings_by_campaign(t, s, output or new_output_dir(spark, "card_signings_by_week_by_campaign"))
 
 
-def run_contact_list_all_campaigns(spark: SparkSession, source: str) -> DataFrame:
+def run_contact_list_all_campaigns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Contact list over every campaign at once, stored per campaign."""
     t, s = _setup(spark, source)
-    return runs.contact_list_all_campaigns(t, s, new_output_dir(spark, "contact_list_all_campaigns"))
+    return runs.contact_list_all_campaigns(t, s, output or new_output_dir(spark, "contact_list_all_campaigns"))
 
 
-def run_weekly_attrition_stream(spark: SparkSession, source: str) -> DataFrame:
+def run_weekly_attrition_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Weekly attrition of the largest campaign kept current from a logbook stream."""
     from campaignlens.streaming.attrition import run_attrition_stream
 
     t, s = _setup(spark, source)
     c = s.categories
-    out = new_output_dir(spark, "weekly_attrition_stream")
+    out = output or new_output_dir(spark, "weekly_attrition_stream")
     return run_attrition_stream(
         t, stream_path(source, "taggable_logbook"), out, s.campaign_id,
         c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date,

@@ -486,27 +486,20 @@ def card_signings_by_week(
 # ---------------------------------------------------------------- matching
 
 
-def name_key_matches(t: CrmTables, campaign_a: int, campaign_b: int) -> DataFrame:
-    """Pairs of different external ids in two campaigns' name indexes sharing a key.
+def shared_name_keys(t: CrmTables, campaign_a: int, campaign_b: int) -> DataFrame:
+    """People of two campaigns whose name indexes share a key: one row per key, campaign and external id.
 
-    An equi-join on the normalized key; when both campaigns are the same,
-    each pair is listed once (``interact_id_a < interact_id_b``). Rows
-    without an external id take no part. The output is one row per matching
-    pair, so its size is set by how many ids share each key.
+    Reading the rows of one key shows who may be the same person. However many
+    people share a common name, each is listed once per key. Rows without an
+    external id take no part.
     """
-    def side(campaign: int, suffix: str) -> DataFrame:
+    def side(campaign: int) -> DataFrame:
         rows = name_key_rows(t, campaign).where(F.col("interact_id").isNotNull())
         return rows.select(
-            "simplified_name",
-            F.col("interact_id").alias(f"interact_id_{suffix}"),
-            display_key(" | ", "name_key", "interact_id").alias(f"match_key_{suffix}"),
+            "simplified_name", F.lit(campaign).cast("bigint").alias("campaign_id"), "interact_id",
+            display_key(" | ", "name_key", "interact_id").alias("match_key"),
         )
 
-    pairs = side(campaign_a, "a").join(side(campaign_b, "b"), "simplified_name")
-    if campaign_a == campaign_b:
-        keep = F.col("interact_id_a") < F.col("interact_id_b")
-    else:
-        keep = F.col("interact_id_a") != F.col("interact_id_b")
-    return pairs.where(keep).select(
-        "simplified_name", "interact_id_a", "interact_id_b", "match_key_a", "match_key_b"
-    )
+    a, b = side(campaign_a), side(campaign_b)
+    both = a.select("simplified_name").distinct().join(b.select("simplified_name").distinct(), "simplified_name")
+    return a.union(b).join(both, "simplified_name", "left_semi")

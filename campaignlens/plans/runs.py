@@ -1,8 +1,9 @@
 """Stored runs: load the CRM tables, run reports for all campaigns, quarantine notes.
 
-Every run writes to a folder given by the caller (a shared folder on a
+Every run writes below a folder given by the caller (a shared folder on a
 cluster) and returns a DataFrame over what it stored, so the returned rows
-are exactly the stored rows.
+are exactly the stored rows. Run again into the same folder, a job replaces
+its result; a job that was stopped goes on where it was.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from campaignlens.plans import reports
 from campaignlens.plans.settings import ReportSettings
 from campaignlens.plans.storage import (
     DONE_DIR,
-    fingerprint,
+    StoredRun,
     finished,
     mark_finished,
+    open_run,
     read_partitioned,
     run_per_campaign,
     stage,
@@ -76,16 +78,12 @@ def bad_notes(
 
     NULL text is not listed; nor are notes on other tags or orphan notes.
     """
-    card_tags = t.tags.where(F.col("tag_category_id") == F.lit(card_category_id)).select(
-        F.col("id").alias("tag_id")
-    )
-    in_tags = F.col("tag_id") == F.lit(hire_date_tag_id) if hire_date_tag_id is not None else F.lit(False)
-    rows = live_rows(t.logbook).where(in_scope("campaign_id", scope))
-    cards = rows.join(card_tags, "tag_id", "left_semi")
-    hires = rows.where(in_tags)
-    scoped = cards.unionByName(hires).dropDuplicates(["id"]).select(
-        F.col("id").alias("logbook_id"), "taggable_id", "campaign_id", "tag_id"
-    )
+    dated = F.col("tag_category_id") == F.lit(card_category_id)
+    if hire_date_tag_id is not None:
+        dated = dated | (F.col("id") == F.lit(hire_date_tag_id))
+    tags = t.tags.where(dated).select(F.col("id").alias("tag_id"))
+    scoped = live_rows(t.logbook).where(in_scope("campaign_id", scope)).join(tags, "tag_id", "left_semi")
+    scoped = scoped.select(F.col("id").alias("logbook_id"), "taggable_id", "campaign_id", "tag_id")
     notes = t.notes.where(F.col("text").isNotNull()).select(
         F.col("id").alias("note_id"), F.col("owner_id").alias("logbook_id"), "text"
     )
@@ -154,6 +152,8 @@ def validate_settings(t: CrmTables, s: ReportSettings) -> None:
         raise ValueError(f"unknown campaign ids: {unknown}")
     if s.hire_date_tag_id is None:
         raise ValueError("no hire-date tag")
+    if t.tags.where(F.col("id") == F.lit(s.hire_date_tag_id)).isEmpty():
+        raise ValueError(f"unknown hire-date tag id: {s.hire_date_tag_id}")
 
 
 def report_frames(t: CrmTables, s: ReportSettings) -> dict[str, DataFrame]:
@@ -186,13 +186,13 @@ def settings_record(s: ReportSettings) -> dict:
 SCOPE_DIR = "_scope"
 
 
-def report_scope_tables(t: CrmTables, s: ReportSettings, out: str, fp: str) -> CrmTables:
+def report_scope_tables(t: CrmTables, s: ReportSettings, run: StoredRun) -> CrmTables:
     """The tables the five reports read, with the logbook cut to the rows they can touch.
 
     The reports read logbook rows of their campaigns (the report campaign and
     the contact list's campaigns) and hire-date rows of any campaign. Those
-    rows, soft-deleted ones included, are written once under ``out/_scope``
-    partitioned by campaign and read back, so the largest table is scanned
+    rows, soft-deleted ones included, are written once under the run's
+    ``_scope`` partitioned by campaign and read back, so the largest table is scanned
     once for the run instead of once or twice per report, and a report on one
     campaign reads only that campaign's part of the slice (plus the hire-date
     rows). Every other table is read as it is.
@@ -202,9 +202,10 @@ def report_scope_tables(t: CrmTables, s: ReportSettings, out: str, fp: str) -> C
     keep = F.col("campaign_id").isin(campaigns)
     if s.hire_date_tag_id is not None:
         keep = keep | (F.col("tag_id") == F.lit(s.hire_date_tag_id))
-    path = f"{out}/{SCOPE_DIR}/taggable_logbook"
+    path = f"{run.path}/{SCOPE_DIR}/taggable_logbook"
     ready_dir = f"{SCOPE_DIR}/_ready"
-    if "taggable_logbook" not in finished(spark, out, fp, ready_dir):
+    if "taggable_logbook" not in finished(spark, run.path, run.fingerprint, ready_dir):
+        run.staged.append(path)
         (
             t.logbook.where(keep)
             .hint("rebalance", "campaign_id")
@@ -213,7 +214,7 @@ def report_scope_tables(t: CrmTables, s: ReportSettings, out: str, fp: str) -> C
             .partitionBy("campaign_id")
             .parquet(path)
         )
-        mark_finished(spark, out, ["taggable_logbook"], fp, ready_dir)
+        mark_finished(spark, run.path, ["taggable_logbook"], run.fingerprint, ready_dir)
     frames = {name: t.table(name) for name in TABLE_NAMES if name != "taggable_logbook"}
     frames["taggable_logbook"] = spark.read.schema(t.logbook.schema).parquet(path)
     return CrmTables.from_frames(spark, frames)
@@ -227,25 +228,28 @@ def campaign_report_run(t: CrmTables, s: ReportSettings, out: str, resume: bool
     that slice. With ``on_bad_date='raise'`` the notes in every report's
     scope are checked before any report is written, so a bad note fails the
     run with no report marked done. A report is marked
-    done only after its table is written; a resumed run with the same
-    settings skips reports already done. Returns rows per stored report.
+    done only after its table is written; a stopped run is taken up with the
+    reports it lacks, but one that failed on bad notes starts anew. Returns rows
+    per stored report; ``current_run(spark, out)`` names the folder they are in.
     """
     spark = t.spark
     validate_settings(t, s)
-    fp = fingerprint(settings_record(s))
-    scoped = report_scope_tables(t, s, out, fp)
+    run = open_run(spark, out, settings_record(s), resume)
+    scoped = report_scope_tables(t, s, run)
     if s.on_bad_date == "raise":
         bad = bad_notes_in_report_scope(scoped, s).select("note_id", "text").limit(5).collect()
         if bad:
+            run.abandon()
             sample = ", ".join(f"{r['note_id']}: {r['text']!r}" for r in bad)
             raise ValueError(f"unreadable date notes in report scope (first ones: {sample})")
-    done = finished(spark, out, fp, DONE_DIR) if resume else set()
+    done = finished(spark, run.path, run.fingerprint, DONE_DIR)
     for name, df in report_frames(scoped, s).items():
         if name in done:
             continue
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        mark_finished(spark, out, [name], fp, DONE_DIR)
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in REPORTS]
+        df.write.mode("overwrite").parquet(f"{run.path}/{name}")
+        mark_finished(spark, run.path, [name], run.fingerprint, DONE_DIR)
+    run.finish()
+    counts = [(name, spark.read.parquet(f"{run.path}/{name}").count()) for name in REPORTS]
     return spark.createDataFrame(counts, "report STRING, row_count BIGINT")
 
 
@@ -261,6 +265,16 @@ def _campaign_ids(t: CrmTables) -> list[int]:
     return sorted(int(r["id"]) for r in t.campaigns.select("id").distinct().collect())
 
 
+def _stored_by_campaign(
+    t: CrmTables, s: ReportSettings, job: str, rows: DataFrame, out: str, columns: list[str], order: list[str]
+) -> DataFrame:
+    """Store ``rows`` partitioned by campaign as a run of its own and read them back in order."""
+    run = open_run(t.spark, out, {"job": job, **settings_record(s)}, resume=False)
+    write_partitioned(rows, run.path, rebalance=True)
+    run.finish()
+    return read_partitioned(t.spark, run.path, rows.select(*columns).schema, order)
+
+
 def _in_batch(df: DataFrame, batch: list[int]) -> DataFrame:
     return df.where(F.col("campaign_id").isin(batch))
 
@@ -275,13 +289,12 @@ def weekly_attrition_by_campaign(
     then reads only its own staged partitions.
     """
     c = s.categories
-    settings = {"job": "weekly_attrition", **settings_record(s)}
-    fp = fingerprint(settings)
+    run = open_run(t.spark, out, {"job": "weekly_attrition", **settings_record(s)}, resume)
     every = _campaign_ids(t)
     facts = reports.attrition_facts(
         t, every, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
     )
-    staged = stage(t.spark, facts, out, fp)
+    staged = stage(facts, run)
     ids = reports.scope_ids(t, every)
 
     def compute(batch: list[int]) -> DataFrame:
@@ -291,8 +304,10 @@ def weekly_attrition_by_campaign(
         )
         return rows.orderBy("campaign_id", "week_start")
 
-    run_per_campaign(t.spark, compute, every, out, settings, batch_size, resume)
-    return read_partitioned(t.spark, out, compute([]).schema)
+    schema = compute([]).schema
+    run_per_campaign(t.spark, compute, every, run, batch_size)
+    run.finish()
+    return read_partitioned(t.spark, run.path, schema, ["week_start"])
 
 
 def campaign_roster_by_campaign(
@@ -306,11 +321,10 @@ def campaign_roster_by_campaign(
     write, so a large campaign is split over many tasks and each stored file
     is in report order.
     """
-    settings = {"job": "campaign_roster", **settings_record(s)}
-    fp = fingerprint(settings)
+    run = open_run(t.spark, out, {"job": "campaign_roster", **settings_record(s)}, resume)
     every = _campaign_ids(t)
     inputs = reports.roster_inputs(t, every, s.categories, s.on_bad_date)
-    staged = stage(t.spark, inputs, out, fp)
+    staged = stage(inputs, run)
 
     def compute(batch: list[int]) -> DataFrame:
         rows = reports.roster_from_inputs(
@@ -318,8 +332,10 @@ def campaign_roster_by_campaign(
         )
         return rows.orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
 
-    run_per_campaign(t.spark, compute, every, out, settings, batch_size, resume)
-    return read_partitioned(t.spark, out, compute([]).schema)
+    schema = compute([]).schema
+    run_per_campaign(t.spark, compute, every, run, batch_size)
+    run.finish()
+    return read_partitioned(t.spark, run.path, schema, ["last_name", "first_name"])
 
 
 def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
@@ -327,17 +343,13 @@ def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> D
     rows = reports.hire_date_report_rows(
         t, _campaign_ids(t), s.hire_date_tag_id, s.categories.not_in_unit, s.cutoff_date, s.on_bad_date
     )
-    write_partitioned(rows, out, rebalance=True)
-    return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.HIRE_DATE_COLUMNS).schema)
+    return _stored_by_campaign(t, s, "hire_date_report", rows, out, ["campaign_id", *reports.HIRE_DATE_COLUMNS], [])
 
 
 def name_index_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Name lookup table of every campaign in one job, stored per campaign."""
-    rows = reports.name_index_rows(t, _campaign_ids(t)).orderBy(
-        "campaign_id", *[F.asc_nulls_last(c) for c in ("last_name", "interact_id", "simplified_name", "match_key")]
-    )
-    write_partitioned(rows, out)
-    return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.NAME_INDEX_COLUMNS).schema)
+    rows, order = reports.name_index_rows(t, _campaign_ids(t)), ["last_name", "interact_id", "simplified_name", "match_key"]
+    return _stored_by_campaign(t, s, "name_index", rows, out, ["campaign_id", *reports.NAME_INDEX_COLUMNS], order)
 
 
 def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
@@ -348,15 +360,13 @@ def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> Dat
     c = s.categories
     rows = reports.contact_list_rows(
         t, _campaign_ids(t), c.do_not_contact, c.not_in_unit, s.slots, s.excluded_level, s.bad_status
-    ).orderBy("campaign_id", F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"))
-    write_partitioned(rows, out)
-    return read_partitioned(t.spark, out, rows.schema)
+    )
+    return _stored_by_campaign(t, s, "contact_list", rows, out, rows.columns, ["last_name", "first_name"])
 
 
 def card_signings_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Weekly card signings of every campaign in one job, stored per campaign."""
     rows = reports.card_signings_rows(
         t, _campaign_ids(t), s.categories.authorization_card, s.start_date, s.as_of, s.on_bad_date
-    ).orderBy("campaign_id", "week_start")
-    write_partitioned(rows, out)
-    return read_partitioned(t.spark, out, rows.select("campaign_id", *reports.SIGNING_COLUMNS).schema)
+    )
+    return _stored_by_campaign(t, s, "card_signings", rows, out, ["campaign_id", *reports.SIGNING_COLUMNS], ["week_start"])

@@ -1,19 +1,22 @@
 """Writing report results to shared storage, per campaign, with resumable runs.
 
-Per-campaign results are written with dynamic partition overwrite: a rerun
-replaces exactly the campaigns it writes and never appends. Runs can be
-split into batches of campaigns; after a batch commits, a small marker row
-per campaign is appended under ``_progress`` (ignored by Parquet readers).
-A resumed run with the same settings fingerprint skips campaigns already
-marked, so a stop never repeats or duplicates finished campaigns.
+Every run writes its results and staged inputs into a folder of its own below
+the output folder, so nothing of an earlier run, such as people who have asked
+not to be contacted since, can show up in a later one. A run that was stopped
+is taken up again by the next one with the same settings: within a run, a
+small marker row per finished campaign or report tells what to skip. A
+finished run is never taken up; the newest one is the current result.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +26,15 @@ from pyspark.sql.utils import AnalysisException
 PROGRESS_DIR = "_progress"
 DONE_DIR = "_done"
 STAGE_DIR = "_stage"
+STARTED_RUNS, FINISHED_RUNS, ABANDONED_RUNS = "_runs/started", "_runs/finished", "_runs/abandoned"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and job output.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is deliberately no local fallback: on a cluster, a machine-local
+    Only a session whose executors live in this process (master ``local``) may
+    go without: it gets a temporary folder. On a cluster, a machine-local
     folder would lose data with its executor.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -38,9 +43,17 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if is_one_process(spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="campaignlens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder to store job output")
 
 
+def is_one_process(master: str) -> bool:
+    """Whether a session with this master runs its tasks in the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/campaignlens/{job}/{uuid.uuid4().hex}"
@@ -100,59 +113,106 @@ def mark_finished(spark: SparkSession, out: str, keys: Iterable, fp: str, folder
         ).json(f"{out}/{folder}")
 
 
+@dataclass
+class StoredRun:
+    """One run's folder below an output folder."""
+
+    spark: SparkSession
+    out: str
+    name: str
+    fingerprint: str
+    staged: list[str] = field(default_factory=list)
+
+    @property
+    def path(self) -> str:
+        return f"{self.out}/{self.name}"
+
+    def finish(self) -> None:
+        """Make this the current result and remove the inputs that this process staged for it."""
+        mark_finished(self.spark, self.out, [self.name], self.fingerprint, FINISHED_RUNS)
+        for path in self.staged:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.staged.clear()
+
+    def abandon(self) -> None:
+        """Let the next run start anew instead of taking this one up."""
+        mark_finished(self.spark, self.out, [self.name], self.fingerprint, ABANDONED_RUNS)
+
+
+def open_run(spark: SparkSession, out: str, settings: dict, resume: bool = True) -> StoredRun:
+    """The newest unfinished run with these settings if ``resume``, else a new one."""
+    fp = fingerprint(settings)
+    if resume:
+        over = finished(spark, out, fp, FINISHED_RUNS) | finished(spark, out, fp, ABANDONED_RUNS)
+        if stopped := finished(spark, out, fp, STARTED_RUNS) - over:
+            return StoredRun(spark, out, max(stopped), fp)
+    name = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    mark_finished(spark, out, [name], fp, STARTED_RUNS)
+    return StoredRun(spark, out, name, fp)
+
+
+def current_run(spark: SparkSession, out: str) -> str:
+    """The folder of the newest finished run below ``out``, whatever its settings."""
+    markers = _markers(spark, f"{out}/{FINISHED_RUNS}")
+    newest = markers.agg(F.max("key")).first()[0] if markers is not None else None
+    if newest is None:
+        raise FileNotFoundError(f"no finished run in {out}")
+    return f"{out}/{newest}"
+
+
 def run_per_campaign(
     spark: SparkSession,
     compute: Callable[[list[int]], DataFrame],
     campaign_ids: list[int],
-    out: str,
-    settings: dict,
+    run: StoredRun,
     batch_size: int | None = 20,
-    resume: bool = True,
 ) -> list[int]:
     """Compute and store ``compute(batch)`` for batches of campaigns.
 
     ``compute`` returns rows with a ``campaign_id`` column for the listed
-    campaigns only. Returns the campaigns computed in this call.
+    campaigns only. Campaigns that the run has finished already are skipped.
+    Returns the campaigns computed in this call.
     """
-    fp = fingerprint(settings)
-    done = {int(k) for k in finished(spark, out, fp)} if resume else set()
+    done = {int(k) for k in finished(spark, run.path, run.fingerprint)}
     todo = [c for c in sorted(set(campaign_ids)) if c not in done]
     size = batch_size or max(len(todo), 1)
     for i in range(0, len(todo), size):
         batch = todo[i : i + size]
-        write_partitioned(compute(batch), out)
-        mark_finished(spark, out, batch, fp)
+        write_partitioned(compute(batch), run.path)
+        mark_finished(spark, run.path, batch, run.fingerprint)
     return todo
 
 
-def stage(spark: SparkSession, frames: dict[str, DataFrame], out: str, fp: str) -> dict[str, DataFrame]:
-    """Write each frame once under ``out/_stage/<name>`` partitioned by campaign; read them back.
+def stage(frames: dict[str, DataFrame], run: StoredRun) -> dict[str, DataFrame]:
+    """Write each frame once below the run's folder, partitioned by campaign; read them back.
 
-    Stages written by an earlier run with the same settings fingerprint are
-    reused, so a resumed run does not scan the source tables again; the
-    markers are read once and the stages written now are marked together.
-    Reading back cuts the lineage: later batches filter a stage by campaign
-    and read only those partitions.
+    Frames that the run staged before it was stopped are used again, so the
+    source tables are not scanned twice. Reading back cuts the lineage: later
+    batches filter a stage by campaign and read only those partitions.
     """
     ready_dir = f"{STAGE_DIR}/_ready"
-    ready = finished(spark, out, fp, ready_dir)
+    ready = finished(run.spark, run.path, run.fingerprint, ready_dir)
     written = []
     for name, df in frames.items():
         if name not in ready:
-            write_partitioned(df, f"{out}/{STAGE_DIR}/{name}", rebalance=True)
+            path = f"{run.path}/{STAGE_DIR}/{name}"
+            run.staged.append(path)
+            write_partitioned(df, path, rebalance=True)
             written.append(name)
-    mark_finished(spark, out, written, fp, ready_dir)
+    mark_finished(run.spark, run.path, written, run.fingerprint, ready_dir)
     return {
-        name: spark.read.schema(df.schema).parquet(f"{out}/{STAGE_DIR}/{name}").select(*df.columns)
+        name: run.spark.read.schema(df.schema).parquet(f"{run.path}/{STAGE_DIR}/{name}").select(*df.columns)
         for name, df in frames.items()
     }
 
 
-def read_partitioned(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, out: str, schema: StructType, order: Iterable[str] = ()) -> DataFrame:
     """Read per-campaign results back in ``schema`` (column order included).
 
     The schema is given rather than inferred, so a run that stored no rows
-    reads back as an empty result.
+    reads back as an empty result. With ``order`` the rows come by campaign and
+    those columns, NULLs last, in however many files a campaign lies.
     """
-    df = spark.read.schema(schema).option("basePath", out).parquet(out)
-    return df.select(*schema.fieldNames())
+    df = spark.read.schema(schema).option("basePath", out).parquet(out).select(*schema.fieldNames())
+    return df.orderBy("campaign_id", *map(F.asc_nulls_last, order)) if order else df

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Declared schema of every CRM table, as Spark DDL.
 TABLE_SCHEMAS: dict[str, str] = {
@@ -72,15 +72,25 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     """Project any DataFrame to a table's declared schema.
 
     Column lookup is by exact name. A missing column raises
-    ``MissingColumnError`` before any job runs; unreadable values raise when
-    the cast is evaluated.
+    ``MissingColumnError`` before any job runs; unreadable values fail the job
+    that reads them, in ANSI mode or not.
     """
     schema = declared_schema(name)
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"table {name!r} lacks declared column(s): {', '.join(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[_as_type(df.schema[f.name], f).alias(f.name) for f in schema.fields])
+
+
+def _as_type(found: StructField, declared: StructField) -> Column:
+    """The column in its declared type; a value without a counterpart in it raises."""
+    column = F.col(found.name)
+    if found.dataType == declared.dataType:
+        return column
+    cast = column.try_cast(declared.dataType)
+    message = F.concat(F.lit(f"unreadable value in column {found.name}: "), column.cast("string"))
+    return F.when(column.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast)
 
 
 def table_scan(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -15,8 +15,9 @@ order and late. Each micro-batch:
 4. recomputes the series from all facts (first card per person, exits per
    week and class, calendar with zeros) and overwrites ``series``.
 
-Step 4 reads only the facts, which are bounded by one campaign's card and
-exit rows, never the whole logbook or notes. Because the series is
+Every `MERGE_EVERY` batches, all facts are merged to one first card per person
+and one row per exit date. Step 4 reads the last merge and the batches since,
+so a trigger costs the same however long the stream has run. Because the series is
 recomputed, a late card moves earlier exits between the two columns. The
 stream's checkpoint lives in ``_checkpoint``; a restarted query resumes after
 the last committed batch.
@@ -43,9 +44,8 @@ CHECKPOINT = "_checkpoint"
 NOTES_LOOKUP = "_notes"
 NOTES_LOOKUP_SCHEMA = "id BIGINT, note_id BIGINT, note_date DATE, unreadable BOOLEAN"
 
-# Card rows of one micro-batch are broadcast to the people and notes lookups
-# when there are at most this many (about 20 MB with their people columns).
-BROADCAST_CARD_ROWS = 200_000
+MERGED_FACTS = "_facts/merged"
+MERGE_EVERY = 20
 
 CARD_FACT_SCHEMA = "campaign_id BIGINT, entity_id BIGINT, interact_id STRING, card_date DATE, batch_id BIGINT"
 EXIT_FACT_SCHEMA = (
@@ -64,13 +64,39 @@ def _write_facts(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _last_merge(t: CrmTables, out: str) -> int:
+    """The last batch whose facts are in a finished merge; -1 before the first."""
+    return max(map(int, finished(t.spark, out, MERGED_FACTS, f"{MERGED_FACTS}/_ready")), default=-1)
+
+
+def stored_facts(t: CrmTables, out: str) -> tuple[DataFrame, DataFrame]:
+    """Card and exit facts of all batches: the last merge and what came after it."""
+    last, found = _last_merge(t, out), []
+    for kind, schema in ((CARD_FACTS, CARD_FACT_SCHEMA), (EXIT_FACTS, EXIT_FACT_SCHEMA)):
+        facts = t.spark.read.schema(schema).parquet(f"{out}/{kind}").where(F.col("batch_id") > last)
+        if last >= 0:
+            merged = t.spark.read.schema(schema).parquet(f"{out}/{MERGED_FACTS}/{last}/{kind.rpartition('/')[2]}")
+            facts = facts.unionByName(merged)
+        found.append(facts)
+    return found[0], found[1]
+
+
+def merge_facts(t: CrmTables, out: str, batch_id: int) -> None:
+    """Merge the facts of all batches up to ``batch_id``; unfinished merges are never read."""
+    cards, exits = stored_facts(t, out)
+    last = F.lit(batch_id).cast("bigint").alias("batch_id")
+    cards = cards.groupBy("campaign_id", "entity_id", "interact_id").agg(F.min("card_date").alias("card_date"))
+    exits = exits.groupBy("campaign_id", "taggable_id", "exit_date", "week_start").agg(F.min("logbook_id").alias("logbook_id"))
+    cards.select("*", last).write.mode("overwrite").parquet(f"{out}/{MERGED_FACTS}/{batch_id}/cards")
+    exits.select("*", last).write.mode("overwrite").parquet(f"{out}/{MERGED_FACTS}/{batch_id}/exits")
+    mark_finished(t.spark, out, [batch_id], MERGED_FACTS, f"{MERGED_FACTS}/_ready")
+
+
 def series_from_facts(
     t: CrmTables, out: str, campaign_id: int, start_date, as_of
 ) -> DataFrame:
     """The weekly series of one campaign computed from the stored facts."""
-    spark = t.spark
-    cards = spark.read.schema(CARD_FACT_SCHEMA).parquet(f"{out}/{CARD_FACTS}")
-    exits = spark.read.schema(EXIT_FACT_SCHEMA).parquet(f"{out}/{EXIT_FACTS}")
+    cards, exits = stored_facts(t, out)
     period = report_period(start_date, as_of)
     rows = attrition_from_facts(
         exits.where(period.in_calendar("week_start")), first_card_date(cards, by_campaign=True),
@@ -144,14 +170,12 @@ def attrition_batch_writer(
             tagged = rows.join(tags, "tag_id")
             card_rows = tagged.where(F.col("tag_category_id") == F.lit(card_category_id))
             people = t.entities.select(F.col("id").alias("taggable_id"), "interact_id")
-            # Spark cannot size a micro-batch before reading it, so it would
-            # shuffle the people and notes lookups whole on every trigger.
-            # Counted first, a small batch of card rows is sent to every task
-            # instead; a larger one is joined by shuffling as usual.
-            small = card_rows.count() <= BROADCAST_CARD_ROWS
-            with_people = (F.broadcast(card_rows) if small else card_rows).join(people, "taggable_id")
+            # Once stored, the card rows have a known size, by which Spark
+            # chooses between sending them to every task and shuffling.
+            card_rows = card_rows.persist(StorageLevel.MEMORY_AND_DISK)
+            card_rows.count()
             cards = (
-                (F.broadcast(with_people) if small else with_people)
+                card_rows.join(people, "taggable_id")
                 .join(notes, "id")
                 .select(
                     "campaign_id",
@@ -169,8 +193,11 @@ def attrition_batch_writer(
             )
             _write_facts(cards, f"{out}/{CARD_FACTS}", batch_id)
             _write_facts(exits, f"{out}/{EXIT_FACTS}", batch_id)
+            card_rows.unpersist()
         finally:
             rows.unpersist()
+        if batch_id - _last_merge(t, out) >= MERGE_EVERY:
+            merge_facts(t, out, batch_id)
         series = series_from_facts(t, out, campaign_id, start_date, as_of)
         series.write.mode("overwrite").parquet(f"{out}/{SERIES}")
 

@@ -18,7 +18,6 @@ NAMES = reference_sql_names()
 # Jobs whose result order is part of what they return: the sort columns.
 ORDERED = {
     "sort_report": ["last_name", "first_name"],
-    "weekly_attrition": ["week_start"],
     "fill_missing_weeks": ["week_start"],
     "card_signings_by_week": ["week_start"],
 }
