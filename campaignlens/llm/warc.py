@@ -35,14 +35,14 @@ LEAST_SHARED_BYTES = 100
 RECORDS = "page_id long, record_type string, target_uri string, payload_digest string, payload_bytes long, refers_to long, payload binary"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
+def _record(page_id: str | None, url: str | None, payload: bytes, digest: str, original: str | None, date: str) -> bytes:
     revisit = original is not None and original != page_id
     http = END.join([b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Content-Length: %d" % len(payload), END])
     block = http if revisit else http + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Record-ID: <urn:page:{page_id or ''}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=URI_CHARACTERS)}",
         f"WARC-Payload-Digest: sha256:{digest}",
@@ -95,7 +95,9 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
         .agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    records = rows.join(repeated, "digest", "left").select("page_id", "url", "payload", "digest", "original")
+    # As text, since numbers beside nulls would reach the writer as floats.
+    page, original = (F.col(c).cast("string").alias(c) for c in ("page_id", "original"))
+    records = rows.join(repeated, "digest", "left").select(page, "url", "payload", "digest", original)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return records.mapInPandas(_write(folder, date), "path string, length long")
 
