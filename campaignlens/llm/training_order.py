@@ -15,8 +15,10 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from campaignlens.llm.stores import create, locate
 from campaignlens.llm.word_bpe import shared_encoder
@@ -54,8 +56,16 @@ def permute(numbers: np.ndarray, n: int, key: int, inverse: bool = False) -> np.
 
 def _cut(vocabulary: str, end_id: int, length: int, dtype: str) -> Callable:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = shared_encoder(vocabulary).encode
+        encode, pack = shared_encoder(vocabulary).encode, ZstdCompressor(level=3).compress
+        part, done = TaskContext.get().partitionId(), 0
         rest = np.zeros(0, np.uint32)
+
+        def frame(tokens: np.ndarray) -> pd.DataFrame:
+            nonlocal done
+            rows = tokens.astype(dtype).reshape(-1, length)
+            numbers = range(done, done := done + len(rows))
+            return pd.DataFrame({"part": part, "number": numbers, "packed": [pack(r.tobytes()) for r in rows]})
+
         for docs in batches:
             for first in range(0, len(docs), 500):
                 parts = [rest]
@@ -64,11 +74,9 @@ def _cut(vocabulary: str, end_id: int, length: int, dtype: str) -> Callable:
                 tokens = np.concatenate(parts)
                 whole = len(tokens) // length * length
                 rest = tokens[whole:]
-                rows = tokens[:whole].astype(dtype).reshape(-1, length)
-                yield pd.DataFrame({"tokens": [r.tobytes() for r in rows]})
+                yield frame(tokens[:whole])
         if len(rest):
-            rest = np.append(rest, np.full(length - len(rest), end_id, np.uint32))
-            yield pd.DataFrame({"tokens": [rest.astype(dtype).tobytes()]})
+            yield frame(np.append(rest, np.full(length - len(rest), end_id, np.uint32)))
 
     return cut
 
@@ -76,9 +84,11 @@ def _cut(vocabulary: str, end_id: int, length: int, dtype: str) -> Callable:
 def _write(folder: str, shard_sequences: int, width: int) -> Callable:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = out = path = None
+        unpack = ZstdDecompressor().decompress
         for rows in batches:
             found = []
-            for slot, sequence, tokens in rows[["slot", "sequence", "tokens"]].itertuples(index=False):
+            for slot, sequence, packed in rows[["slot", "sequence", "packed"]].itertuples(index=False):
+                tokens = unpack(packed)
                 if slot // shard_sequences != shard:
                     if out is not None:
                         out.close()
@@ -108,17 +118,19 @@ def write_training_order(
     empty table gives no sequence. Only the column text is read.
     """
     dtype = "<u2" if vocabulary_size <= 1 << 16 else "<u4"
-    # One RDD, so that both passes see the same partitions: the first counts their sequences.
-    cut = docs.select("text").mapInPandas(_cut(vocabulary, end_id, length, dtype), "tokens binary").rdd
-    counts = cut.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
-    total, starts = sum(counts), [0, *accumulate(counts)]
-
-    def place(partition: int, rows: Iterator) -> Iterator[tuple]:
-        slots = permute(np.arange(starts[partition], starts[partition + 1]), total, key) if total else []
-        for slot, sequence, row in zip(slots, range(starts[partition], starts[partition + 1]), rows, strict=True):
-            yield int(slot), sequence, row.tokens
+    # Stored once, compressed, so that no text is tokenized again after the sequences are counted.
+    cut = docs.select("text").mapInPandas(_cut(vocabulary, end_id, length, dtype), "part int, number long, packed binary")
+    cut.write.option("compression", "none").parquet(f"{folder}/cut")
+    cut = docs.sparkSession.read.schema(cut.schema).parquet(f"{folder}/cut")
+    counts = {r["part"]: r["count"] for r in cut.groupBy("part").count().orderBy("part").collect()}
+    total, starts = sum(counts.values()), dict(zip(counts, accumulate(counts.values(), initial=0)))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            sequence = rows["part"].map(starts).to_numpy(np.int64) + rows["number"].to_numpy(np.int64)
+            yield pd.DataFrame({"slot": permute(sequence, total, key), "sequence": sequence, "packed": rows["packed"]})
 
-    placed = docs.sparkSession.createDataFrame(cut.mapPartitionsWithIndex(place), "slot long, sequence long, tokens binary")
+    placed = cut.mapInPandas(place, "slot long, sequence long, packed binary")
     shards = max(1, -(-total // shard_sequences))
     ranged = placed.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
     return ranged.sortWithinPartitions("slot").mapInPandas(_write(folder, shard_sequences, int(dtype[-1])), INDEX)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 # Words kept before the table starts anew; about 300 bytes each.
-MOST_WORDS = 1_200_000
+MOST_WORDS = 700_000
 
 
 def _room(array: np.ndarray, need: int) -> np.ndarray:
