@@ -68,7 +68,7 @@ def _plan(df) -> str:
 
 
 REPORTS = ["hire_date_report", "campaign_roster", "contact_list", "name_index", "weekly_attrition",
-           "card_signings_by_week", "name_key_matches"]
+           "card_signings_by_week", "shared_name_keys"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
