@@ -8,11 +8,11 @@ component is whatever links connect.
    SuperMinHash signature cut into bands. Documents with equal sets are one
    from here on.
 2. Documents that share a band are candidates. Bands never list their pairs.
-   Each document is compared with the most widely shared document it meets;
-   links merge components.
-3. Bands that still hold several components go on: in each round a few more of
-   their documents are compared with all others of the band, and then leave
-   it. So every candidate pair is either compared or already connected.
+   Each document is compared with the most widely shared document of each of its
+   bands, the pivot; links merge components.
+3. What is known about two documents and their pivot bounds what they can have in
+   common. Only pairs in different components that the bound allows are compared.
+   So every candidate pair is compared, already connected or proved unlike.
 
 With 36 bands of 5 values, a pair at the threshold shares no band with a
 probability below 1e-6.
@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.llm.components import connected_components
@@ -117,52 +117,84 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"id": part["doc_id"], "set": [shingle_set(t).view(np.int64) for t in part["text"]]})
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("set").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("set").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    either = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= LEAST_PERCENT * either).select("a", "b")
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (id, pivot) with the full sets of both, as ``own`` and ``other``."""
+    own = sets.select("id", F.col("set").alias("own"))
+    other = sets.select(F.col("id").alias("pivot"), F.col("set").alias("other"))
+    return pairs.join(own, "id").join(other, "pivot")
 
 
-def _alike_in_size(n: str, m: str):
-    return 100 * F.least(n, m) >= LEAST_PERCENT * F.greatest(n, m)
+def _linked(common: Column, n: Column, m: Column) -> Column:
+    """Whether sets of n and m shingles, ``common`` of them shared, are alike enough."""
+    return 100 * common >= LEAST_PERCENT * (n + m - common)
+
+
+def _needed(n: Column, m: Column) -> Column:
+    """The fewest common shingles that link sets of n and m."""
+    return F.ceil(LEAST_PERCENT * (n + m) / F.lit(100 + LEAST_PERCENT))
+
+
+def _possible_pairs(rest: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pairs (id, pivot) of one group's documents that may be linked though their components differ.
+
+    ``rest`` has pivot, id, n, common (shingles shared with the pivot), component
+    and apart (not in the pivot's component). Two documents share at most the
+    lesser of their ``common`` within the pivot. What they need beyond that
+    they must share outside it, so they meet at one of their rarest shingles there.
+    """
+    x, y = F.col("x"), F.col("y")
+    within = F.least(x["common"], y["common"])
+    differ = (x["component"] != y["component"]) & x["apart"] & (~y["apart"] | (x["id"] < y["id"]))
+    missing = _needed(x["n"], y["n"]) - within
+    pair = [x["id"].alias("id"), y["id"].alias("pivot")]
+
+    doc = F.struct("id", "n", "common", "component", "apart")
+    # Only documents that lie nearly whole in the pivot can do without shingles outside it.
+    inner = rest.where(100 * F.col("common") >= LEAST_PERCENT * F.col("n")).select("pivot", doc.alias("x"))
+    alike_within = inner.join(inner.withColumnRenamed("x", "y"), "pivot").where(differ & (missing <= 0)).select(*pair)
+
+    outside = _measured(rest, sets).select("pivot", doc.alias("x"), F.explode(F.array_except("own", "other")).alias("shingle"))
+    outside = keep(outside)
+    frequent = outside.groupBy("pivot", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    shared = outside.join(frequent, ["pivot", "shingle"]).groupBy("pivot", "x").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared")
+    )
+    least = F.greatest(F.lit(1), F.ceil(LEAST_PERCENT * x["n"] / F.lit(100)) - x["common"])
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - least + 1).cast("int"))
+    met = keep(
+        shared.select("pivot", "x", F.size("shared").alias("size"), F.posexplode(rarest).alias("place", "one"))
+        .select("pivot", "x", F.col("one.shingle").alias("shingle"), (F.col("size") - F.col("place")).alias("left_x"))
+    )
+    others = met.withColumnsRenamed({"x": "y", "left_x": "left_y"})
+    # At the first shingle that a pair shares, what is left of both lists bounds all that they share.
+    alike_outside = met.join(others, ["pivot", "shingle"]).where(differ & (missing <= F.least("left_x", "left_y"))).select(*pair)
+    return alike_within.union(alike_outside).distinct()
 
 
 def _merge_bands(members: DataFrame, sets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components over all candidate pairs; ``members`` has band, id, n and reach, how widely an id shares bands."""
     rank = F.struct("reach", F.xxhash64("id").alias("tie"), "id", "n")
-    first = members.groupBy("band").agg(F.max(rank).alias("pivot"))
-    met = members.join(first, "band").where(F.col("id") != F.col("pivot.id")).where(_alike_in_size("n", "pivot.n"))
-    pairs = met.groupBy("id").agg(F.max("pivot").alias("pivot")).select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
-    links = keep(_links(pairs, sets))
+    first = members.groupBy("band").agg(F.max(rank).alias("top"))
+    met = members.join(first, "band").where(F.col("id") != F.col("top.id"))
+    met = met.select("id", "n", F.col("top.id").alias("pivot"), F.col("top.n").alias("pivot_n")).distinct()
+    near = keep(
+        _measured(met, sets).select("id", "n", "pivot", "pivot_n", F.size(F.array_intersect("own", "other")).alias("common"))
+    )
+    pair = [F.col("id").alias("a"), F.col("pivot").alias("b")]
+    links = near.where(_linked(F.col("common"), F.col("n"), F.col("pivot_n"))).select(*pair)
     merged = connected_components(links, keep)
-    compared = 4
-    while True:
-        placed = members.join(merged, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = keep(placed.join(mixed.where("low < high").select("band"), "band", "left_semi"))
-        if members.isEmpty():
-            return merged
-        chosen = members.groupBy("band", F.pmod(F.xxhash64("id", F.lit(compared)), F.lit(compared)).alias("slot")).agg(
-            F.max(F.struct("reach", "id", "n", "component")).alias("pivot")
-        )
-        chosen = keep(chosen.select("band", "pivot"))
-        pairs = (
-            members.join(chosen, "band")
-            .where(F.col("component") != F.col("pivot.component"))
-            .where(_alike_in_size("n", "pivot.n"))
-            .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
-            .distinct()
-        )
-        new = keep(_links(pairs, sets))
-        if not new.isEmpty():
-            links = links.union(new)
-            merged = connected_components(links, keep)
-        done = chosen.select("band", F.col("pivot.id").alias("id"))
-        members = members.drop("component").join(done, ["band", "id"], "left_anti")
-        compared *= 8
+
+    homes = merged.select(F.col("id").alias("pivot"), F.col("component").alias("home"))
+    placed = near.join(merged, "id", "left").join(homes, "pivot", "left").select(
+        "pivot", "id", "n", "common", F.coalesce("component", "id").alias("component"),
+        (F.coalesce("component", "id") != F.coalesce("home", "pivot")).alias("apart"),
+    )
+    mixed = placed.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = keep(placed.join(mixed.select("pivot"), "pivot", "left_semi"))
+    common = F.size(F.array_intersect("own", "other"))
+    alike = _linked(common, F.size("own"), F.size("other"))
+    more = keep(_measured(_possible_pairs(rest, sets, keep), sets).where(alike).select(*pair))
+    return merged if more.isEmpty() else connected_components(links.union(more), keep)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

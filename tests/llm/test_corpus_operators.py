@@ -47,7 +47,8 @@ def docs(spark):
     return spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], DOCS)
 
 
-def test_near_duplicates_equal_all_pairs(spark, docs):
+def check_near_duplicates(docs):
+    """Compare the operator with all pairs of ``docs`` compared."""
     sets, parent = {}, {}
     for r in docs.collect():
         w = (r.text or "").encode().lower().split()
@@ -63,9 +64,25 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
                 parent[high] = low
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert got == {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+
+
+def test_near_duplicates_equal_all_pairs(spark, docs):
+    check_near_duplicates(docs)
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_beside_a_large_group_are_found(spark):
+    """Edited and shortened copies of one made-up text; many are linked with each other but not with its centre."""
+    rng = random.Random(5)
+    base, rows = words(rng, 150), []
+    for i in range(160):
+        copy = base[: rng.choice([150, 150, 135, 120, 105, 90])]
+        for at in rng.sample(range(len(copy)), rng.randrange(0, 16)):
+            copy[at] = f"edit{rng.randrange(12)}"
+        rows.append((i, " ".join(copy)))
+    check_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_repeated_words_equal_every_window_compared():
     rng = random.Random(2)
     for _ in range(60):
