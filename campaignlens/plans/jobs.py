@@ -27,10 +27,10 @@ from campaignlens.operators import members as member_ops
 from campaignlens.operators import names as name_ops
 from campaignlens.operators import tags as tag_ops
 from campaignlens.operators import timeline as time_ops
-from campaignlens.plans import reports, runs
+from campaignlens.plans import matching, reports, runs, support
 from campaignlens.plans.settings import ReportSettings, resolve_settings
-from campaignlens.plans.storage import new_output_dir
-from campaignlens.sources.crm import CrmTables, load_tables, stream_path, table_scan
+from campaignlens.plans.storage import new_output_dir, stored_steps
+from campaignlens.sources.crm import CrmTables, load_tables, stream_path, table_path, table_scan
 
 JOB_ON_BAD_DATE = "null"
 
@@ -90,6 +90,25 @@ def run_card_signings_by_week(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def run_campaign_support_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Members, signed share and live exits of every campaign as of today."""
+    t, s = _setup(spark, source)
+    return support.campaign_support_summary(t, s.categories, s.as_of, s.on_bad_date)
+
+
+def run_support_by_work_group(spark: SparkSession, source: str) -> DataFrame:
+    """Signed share of every campaign by department, shift and the other work dimensions."""
+    t, s = _setup(spark, source)
+    return support.support_by_work_group(t, s.categories, s.on_bad_date)
+
+
+def run_contact_list_changes(spark: SparkSession, source: str) -> DataFrame:
+    """What changed on the contact list of all campaigns since the list in ``stored_contact_list``."""
+    t, s = _setup(spark, source)
+    earlier = spark.read.parquet(table_path(source, "stored_contact_list"))
+    return support.contact_list_changes(t, earlier, runs.all_campaign_ids(t), s.categories, s.excluded_level, s.bad_status)
+
+
 # ------------------------------------------------------------------ tags and cards
 
 
@@ -442,6 +461,17 @@ def run_shared_name_keys(spark: SparkSession, source: str) -> DataFrame:
     return reports.shared_name_keys(t, ids[0], other)
 
 
+def run_duplicate_people(spark: SparkSession, source: str) -> DataFrame:
+    """Person records that belong to the same person."""
+    return matching.duplicate_people(load_tables(spark, source), stored_steps(new_output_dir(spark, "duplicate_people")))
+
+
+def run_outside_name_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Names of the table ``outside_names`` with their candidates in their campaign."""
+    names = spark.read.parquet(table_path(source, "outside_names"))
+    return matching.outside_name_matches(load_tables(spark, source), names)
+
+
 # ------------------------------------------------------------------ hire dates
 
 

@@ -256,7 +256,7 @@ def campaign_report_run(t: CrmTables, s: ReportSettings, out: str, resume: bool
 # ------------------------------------------------------------------ every campaign
 
 
-def _campaign_ids(t: CrmTables) -> list[int]:
+def all_campaign_ids(t: CrmTables) -> list[int]:
     """Ids of all campaigns (a small dimension table; a few dozen rows).
 
     The all-campaign runs scope every step by this list, so rows naming a
@@ -290,7 +290,7 @@ def weekly_attrition_by_campaign(
     """
     c = s.categories
     run = open_run(t.spark, out, {"job": "weekly_attrition", **settings_record(s)}, resume)
-    every = _campaign_ids(t)
+    every = all_campaign_ids(t)
     facts = reports.attrition_facts(
         t, every, c.authorization_card, c.not_in_unit, s.start_date, s.as_of, s.on_bad_date
     )
@@ -322,7 +322,7 @@ def campaign_roster_by_campaign(
     is in report order.
     """
     run = open_run(t.spark, out, {"job": "campaign_roster", **settings_record(s)}, resume)
-    every = _campaign_ids(t)
+    every = all_campaign_ids(t)
     inputs = reports.roster_inputs(t, every, s.categories, s.on_bad_date)
     staged = stage(inputs, run)
 
@@ -341,14 +341,14 @@ def campaign_roster_by_campaign(
 def hire_date_report_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Hire-date classification of every campaign in one job, stored per campaign."""
     rows = reports.hire_date_report_rows(
-        t, _campaign_ids(t), s.hire_date_tag_id, s.categories.not_in_unit, s.cutoff_date, s.on_bad_date
+        t, all_campaign_ids(t), s.hire_date_tag_id, s.categories.not_in_unit, s.cutoff_date, s.on_bad_date
     )
     return _stored_by_campaign(t, s, "hire_date_report", rows, out, ["campaign_id", *reports.HIRE_DATE_COLUMNS], [])
 
 
 def name_index_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Name lookup table of every campaign in one job, stored per campaign."""
-    rows, order = reports.name_index_rows(t, _campaign_ids(t)), ["last_name", "interact_id", "simplified_name", "match_key"]
+    rows, order = reports.name_index_rows(t, all_campaign_ids(t)), ["last_name", "interact_id", "simplified_name", "match_key"]
     return _stored_by_campaign(t, s, "name_index", rows, out, ["campaign_id", *reports.NAME_INDEX_COLUMNS], order)
 
 
@@ -359,7 +359,7 @@ def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> Dat
     """
     c = s.categories
     rows = reports.contact_list_rows(
-        t, _campaign_ids(t), c.do_not_contact, c.not_in_unit, s.slots, s.excluded_level, s.bad_status
+        t, all_campaign_ids(t), c.do_not_contact, c.not_in_unit, s.slots, s.excluded_level, s.bad_status
     )
     return _stored_by_campaign(t, s, "contact_list", rows, out, rows.columns, ["last_name", "first_name"])
 
@@ -367,6 +367,6 @@ def contact_list_all_campaigns(t: CrmTables, s: ReportSettings, out: str) -> Dat
 def card_signings_by_campaign(t: CrmTables, s: ReportSettings, out: str) -> DataFrame:
     """Weekly card signings of every campaign in one job, stored per campaign."""
     rows = reports.card_signings_rows(
-        t, _campaign_ids(t), s.categories.authorization_card, s.start_date, s.as_of, s.on_bad_date
+        t, all_campaign_ids(t), s.categories.authorization_card, s.start_date, s.as_of, s.on_bad_date
     )
     return _stored_by_campaign(t, s, "card_signings", rows, out, ["campaign_id", *reports.SIGNING_COLUMNS], ["week_start"])

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,3 +217,15 @@ def read_partitioned(spark: SparkSession, out: str, schema: StructType, order: I
     """
     df = spark.read.schema(schema).option("basePath", out).parquet(out).select(*schema.fieldNames())
     return df.orderBy("campaign_id", *map(F.asc_nulls_last, order)) if order else df
+
+
+def stored_steps(folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that stores a DataFrame in a new part of ``folder`` and returns it read back."""
+    numbers = count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    return keep
