@@ -32,6 +32,8 @@ ESCAPE, UNESCAPE = re.compile(CONTROL), re.compile(CONTROL.replace(r"(\\*)", r"\
 # How the vocabulary cuts text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE_TOKENS = 8192
+# Conversations that are read back at a time.
+READ_CHUNK = 200
 SCHEMA = (
     "tokens array<int>, positions array<int>, "
     "nodes array<struct<begin: int, end: int, text_begin: int, text_end: int, parent: int, loss: boolean, "
@@ -138,8 +140,16 @@ def format_conversations(turns: DataFrame, ranks: str, most: int = SEQUENCE_TOKE
 def _read(ranks: str) -> Callable:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = chat_encoding(ranks)
+
+        def frame(found: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(found, columns=["conv_id", "turns"]).astype({"conv_id": "Int64"})
+
         for rows in batches:
+            found: list[tuple] = []
             for tokens, nodes, leaves in rows[["tokens", "nodes", "leaves"]].itertuples(index=False):
+                if len(found) >= READ_CHUNK:
+                    yield frame(found)
+                    found = []
                 said = []
                 for node in nodes:
                     whole = encoding.decode(tokens[node["begin"] : node["end"]].tolist())
@@ -147,14 +157,13 @@ def _read(ranks: str) -> Callable:
                     role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
                     text = unescape(encoding.decode(tokens[node["text_begin"] : node["text_end"]].tolist()))
                     said.append({"role": role, "text": text, "loss": bool(node["loss"]), "formatted_chars": len(whole)})
-                found = []
                 for leaf in leaves:
                     path, node = [], leaf["node"]
                     while node >= 0:
                         path.append(said[node])
                         node = nodes[node]["parent"]
                     found.append((leaf["conv_id"], path[::-1]))
-                yield pd.DataFrame(found, columns=["conv_id", "turns"]).astype({"conv_id": "Int64"})
+            yield frame(found)
 
     return read
 
