@@ -142,7 +142,6 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for place, (key, *_) in enumerate(tokens):
                 first.setdefault(key, place)
             counts = Counter(key for key, *_ in tokens)
-            rows.append((host, 0, own & MASK, 0.0))
             rows += [(host, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, n)) & MASK, first[k] / len(tokens)) for k, n in counts.items()]
         yield pd.DataFrame(rows, columns=["host", "token", "vector", "place"])
 
@@ -158,8 +157,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = seen.groupBy("host", "token").agg(
         F.count("*").alias("pages"), F.bit_xor("vector").alias("vector"), F.avg("place").alias("place")
     )
-    sizes = tokens.where("token = 0").select("host", F.col("pages").alias("all_pages"))
-    frequent = tokens.where((F.col("token") != 0) & (F.col("pages") >= CLASS_PAGES)).join(sizes, "host").where("2 * pages >= all_pages")
+    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
+    frequent = tokens.where(F.col("pages") >= CLASS_PAGES).join(sizes, "host").where("2 * pages >= all_pages")
     classes = frequent.groupBy("host", "pages", "vector").agg(
         F.collect_list(F.struct("place", "token")).alias("members"), F.min("place").alias("begin"), F.max("place").alias("end")
     )
