@@ -14,9 +14,9 @@ texts differ from it in the words where a second choice costs least.
 from __future__ import annotations
 
 import re
+from bisect import insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -57,42 +57,61 @@ class PieceLattice:
                 self.value.append(piece.replace(SPACE, " ").encode())
                 lowest = min(lowest, sp.get_score(i))
         self.pieces.make_automaton()
+        self.single = {piece for piece in self.pieces if len(piece) == 1}
         self.byte_score = lowest - 10
         self.table = WordTable(self.search, best)
 
     def search(self, word: str) -> list[tuple[float, list[int]]]:
         """Score and ids of the best segmentations of one word, best first."""
         shown = word.replace(" ", SPACE)
-        marks = {i for i, c in enumerate(word) if c == SPACE} if SPACE in word else ()
-        ends: list[list[tuple]] = [[] for _ in range(len(word) + 1)]
-        forward = [0.0]
-
-        for last, (n, score, piece) in self.pieces.iter(shown):
-            if not marks or marks.isdisjoint(range(last + 1 - n, last + 1)):
-                ends[last + 1].append((last + 1 - n, score, piece))
-        for at, edges in enumerate(ends[1:]):
-            # The automaton reports longer pieces first, so a character's own piece comes last.
-            if not edges or edges[-1][0] != at:
-                raw = word[at].encode("utf-8", "replace")
-                edges.append((at, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
-            forward.append(max([forward[start] + score for start, score, _ in edges]))
-        found, order = [], 0
-        agenda = [(-forward[-1], 0, len(word), 0.0, None)]
-        while agenda and len(found) < self.best:
-            _, _, at, behind, path = heappop(agenda)
+        hits = self.pieces.iter(shown)
+        if SPACE in word or not self.single.issuperset(shown):
+            hits = self._with_bytes(word, hits)
+        forward = [0.0] + [-np.inf] * len(word)
+        ends: list[list[tuple]] = [[] for _ in forward]
+        for last, (n, score, piece) in hits:
+            start = last + 1 - n
+            through = forward[start] + score
+            if through > forward[last + 1]:
+                forward[last + 1] = through
+            ends[last + 1].append((through, start, score, piece))
+
+        # Each hypothesis leads to a segmentation of its own, so only as many are held as are still wanted.
+        found, order, wanted = [], 0, self.best
+        agenda = [(forward[-1], 0, len(word), 0.0, None)]
+        while agenda:
+            _, _, at, behind, path = agenda.pop()
             if at == 0:
                 ids: list[int] = []
                 while path:
                     piece, path = path
                     ids += piece
                 found.append((behind, ids))
+                wanted -= 1
                 continue
-            for start, score, piece in ends[at]:
-                order -= 1  # of equal hypotheses the newest goes on, so ties are not searched breadth-first
-                score += behind
-                heappush(agenda, (-(forward[start] + score), order, start, score, (piece, path)))
+            for through, start, score, piece in ends[at]:
+                whole = through + behind
+                if len(agenda) >= wanted:
+                    if whole <= agenda[0][0]:
+                        continue
+                    del agenda[0]
+                order += 1  # of equal hypotheses the newest goes on, so ties are not searched breadth-first
+                insort(agenda, (whole, order, start, score + behind, (piece, path)))
         return found
 
+    def _with_bytes(self, word: str, hits: Iterator[tuple]) -> list[tuple]:
+        """The pieces found in a word, in order of their ends, with byte pieces for characters that have none.
+
+        A space mark that the text itself contains is such a character, as the model's own marks stand for spaces.
+        """
+        marks = {i for i, c in enumerate(word) if c == SPACE}
+        kept = [(last, hit) for last, hit in hits if marks.isdisjoint(range(last + 1 - hit[0], last + 1))]
+        for i, c in enumerate(word):
+            if i in marks or (c != " " and c not in self.single):
+                raw = c.encode("utf-8", "replace")
+                kept.append((i, (1, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw))))
+        return sorted(kept, key=lambda hit: hit[0])
+
     def segment(self, text: str | None) -> tuple[float, np.ndarray, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         """Score and ids of the best segmentation, and the next best as edits (start, length, ids) of it."""
         table = self.table

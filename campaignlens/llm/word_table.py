@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import count, islice
 
 import numpy as np
 
@@ -25,38 +27,42 @@ class WordTable:
         self._start()
 
     def _start(self) -> None:
-        self.number: dict[str, int] = {}
+        # Numbers a new word when it is looked up.
+        self.number: dict[str, int] = defaultdict(count().__next__)
         self.ids = np.zeros(1 << 16, np.uint32)
         self.used = 0
         self.begin = np.zeros((1 << 14, self.choices), np.int64)
         self.length = np.zeros((1 << 14, self.choices), np.int32)
         self.score = np.zeros((1 << 14, self.choices))
 
-    def _learn(self, words: list[str]) -> None:
-        first = len(self.number)
-        self.begin, self.length, self.score = (_room(a, first + len(words)) for a in (self.begin, self.length, self.score))
-        self.score[first : first + len(words)] = -np.inf
-        flat: list[int] = []
-        for at, word in enumerate(words, first):
-            for choice, (score, ids) in enumerate(self.find(word)):
-                self.begin[at, choice] = self.used + len(flat)
+    def _learn(self, first: int) -> None:
+        """Find the ids of all words numbered ``first`` or higher."""
+        words = list(islice(reversed(self.number), len(self.number) - first))[::-1]
+        places, scores, ends, flat = [], [], [self.used], []
+        for row, word in enumerate(words, first):
+            for place, (score, ids) in enumerate(self.find(word), row * self.choices):
                 flat += ids
-                self.length[at, choice] = self.used + len(flat) - self.begin[at, choice]
-                self.score[at, choice] = score
-        self.ids = _room(self.ids, self.used + len(flat))
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.used += len(flat)
-        self.number.update(zip(words, range(first, first + len(words)), strict=True))
+                places.append(place)
+                scores.append(score)
+                ends.append(self.used + len(flat))
+        self.begin, self.length, self.score = (_room(a, len(self.number)) for a in (self.begin, self.length, self.score))
+        self.score[first : len(self.number)] = -np.inf
+        self.score.reshape(-1)[places] = scores
+        self.begin.reshape(-1)[places] = ends[:-1]
+        self.length.reshape(-1)[places] = np.diff(ends)
+        self.ids = _room(self.ids, ends[-1])
+        self.ids[self.used : ends[-1]] = flat
+        self.used = ends[-1]
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The words' numbers, valid until the next call."""
-        try:
-            return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            if len(self.number) > MOST_WORDS:
-                self._start()
-            self._learn([w for w in dict.fromkeys(words) if w not in self.number])
-            return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if len(self.number) > MOST_WORDS:
+            self._start()
+        known = len(self.number)
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        if len(self.number) > known:
+            self._learn(known)
+        return numbers
 
     def joined(self, numbers: np.ndarray) -> np.ndarray:
         """The first choice's ids of all these words, one word after another."""
