@@ -224,8 +224,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = keep(texts.mapInPandas(_full_sets, "id long, set array<long>"))
     merged = _merge_bands(keep(members.drop("size").join(reach, "id")), sets, keep)
 
-    classes = unique.select("key", F.col("one.id").alias("first")).join(
-        merged.withColumnRenamed("id", "first"), "first", "left"
+    # Stored, so that the join with all copies shuffles both sides and Spark can split a text with very many copies.
+    classes = keep(
+        unique.select("key", F.col("one.id").alias("first")).join(merged.withColumnRenamed("id", "first"), "first", "left")
     )
     component = F.coalesce("component", "first", "id")
     return sketches.join(classes, "key", "left").select(
