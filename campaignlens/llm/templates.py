@@ -6,9 +6,10 @@ pages of a host form an equivalence class. A class that is large, frequent
 and nests with the others is part of the host's template; what lies between
 template tokens are slots. The text of a page is what its slots hold, without
 those whose elements say that they are something else (menus, footers,
-adverts, comments and so on). Where a page marks its article, only the
-article counts and nothing in it is taken for template, so passages that
-articles share stay.
+adverts, comments and so on). Where a page marks an article that holds most
+of this text, only the slots in it count. Pages with the same content are no
+evidence of a template, so an article that a host shows at several addresses
+stays whole.
 
 A null or empty page has an empty text. Pages without a host share no template.
 """
@@ -47,6 +48,7 @@ ASIDE_WORDS = frozenset(
 HEADER_WORDS = frozenset("header masthead topbar".split())
 NOT_ABOUT_ITSELF = frozenset("has with no without is".split())
 CLASS_TOKENS, CLASS_PAGES = 3, 3
+PARAGRAPH = 200  # characters of a run that is long enough to tell one content from another
 MASK = (1 << 63) - 1
 
 
@@ -131,8 +133,20 @@ def page_tokens(page: str | None) -> list[tuple[int, str | None, bool, bool]]:
     return out
 
 
+def _content(tokens: list[tuple[int, str | None, bool, bool]]) -> int:
+    """Two bits of 62 that stand for a page's content: its two longest paragraphs, or all its text where it has none.
+
+    Copies share a bit even if some of their paragraphs were edited.
+    """
+    runs = [run for _, run, _, wanted in tokens if run is not None and wanted]
+    longest = sorted({run for run in runs if len(run) >= PARAGRAPH}, key=lambda run: (-len(run), run))[:2]
+    one, other = (longest * 2)[:2] or ["\n".join(runs)] * 2
+    hashes = (xxhash.xxh3_64_intdigest(run.encode("utf-8", "replace"), seed=i) for i, run in enumerate((one, other)))
+    return sum(1 << (31 * i + h % 31) for i, h in enumerate(hashes))
+
+
 def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per page and token, a hash of the page and the token's count there, and the place of its first occurrence."""
+    """Per page and token, a hash of the page and the token's count there, the place of its first occurrence and the page's content."""
     for pages in batches:
         rows = []
         for host, url, page in pages[["host", "url", "html"]].itertuples(index=False):
@@ -141,9 +155,9 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             first: dict[int, int] = {}
             for place, (key, *_) in enumerate(tokens):
                 first.setdefault(key, place)
-            counts = Counter(key for key, *_ in tokens)
-            rows += [(host, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, n)) & MASK, first[k] / len(tokens)) for k, n in counts.items()]
-        yield pd.DataFrame(rows, columns=["host", "token", "vector", "place"])
+            counts, content = Counter(key for key, *_ in tokens), _content(tokens)
+            rows += [(host, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, n)) & MASK, first[k] / len(tokens), content) for k, n in counts.items()]
+        yield pd.DataFrame(rows, columns=["host", "token", "vector", "place", "content"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -153,12 +167,14 @@ def host_templates(pages: DataFrame) -> DataFrame:
     counted where they lie and never gathered. Tokens on half of the host's
     pages are few however many pages there are.
     """
-    seen = pages.where("host <> ''").mapInPandas(_occurrences, "host string, token long, vector long, place double")
+    seen = pages.where("host <> ''").mapInPandas(_occurrences, "host string, token long, vector long, place double, content long")
     tokens = seen.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.bit_xor("vector").alias("vector"), F.avg("place").alias("place")
+        F.count("*").alias("pages"), F.bit_xor("vector").alias("vector"), F.avg("place").alias("place"), F.bit_or("content").alias("contents")
     )
+    half = F.lit((1 << 31) - 1)
+    contents = F.greatest(F.bit_count(F.col("contents").bitwiseAND(half)), F.bit_count(F.shiftright("contents", 31)))
     sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    frequent = tokens.where(F.col("pages") >= CLASS_PAGES).join(sizes, "host").where("2 * pages >= all_pages")
+    frequent = tokens.where((F.col("pages") >= CLASS_PAGES) & (contents >= CLASS_PAGES)).join(sizes, "host").where("2 * pages >= all_pages")
     classes = frequent.groupBy("host", "pages", "vector").agg(
         F.collect_list(F.struct("place", "token")).alias("members"), F.min("place").alias("begin"), F.max("place").alias("end")
     )
@@ -188,11 +204,13 @@ def main_text(page: str | None, classes: list[list[int]]) -> str:
         places = [first.get(t, -1) for t in members]
         if places[0] >= 0 and places == sorted(places):
             template.update(members)
-    marked = any(article and wanted for _, _, article, wanted in tokens)
-    runs = [(key, run) for key, run, article, wanted in tokens if run is not None and wanted and (article or not marked)]
-    slots = runs if marked else [x for x in runs if x[0] not in template]
+    runs = [(key, run, article) for key, run, article, wanted in tokens if run is not None and wanted]
     # A page that is all template is a copy of its neighbours: then the elements alone decide.
-    return "\n".join(run for _, run in slots or runs)
+    slots = [x for x in runs if x[0] not in template] or runs
+    marked = [run for _, run, article in slots if article]
+    every = [run for _, run, _ in slots]
+    # An article with less text than the rest of the page is a teaser.
+    return "\n".join(marked if 2 * sum(map(len, marked)) >= sum(map(len, every)) > 0 else every)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -178,6 +178,22 @@ def test_main_text_without_template_and_asides(spark):
     assert (got[7], got[8], got[9]) == ("", "Only this", "a < b")
 
 
+def main_texts(spark, pages: list[str], host: str = "host.example") -> list[str]:
+    rows = [(i, f"http://{host}/{i}", page) for i, page in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_templates_cut_articles_too_and_teasers_are_not_the_page(spark):
+    notice = "<html><body><article><h1>Head {0}</h1><div>Call our office for help</div><p>Story {0}</p></article></body></html>"
+    assert main_texts(spark, [notice.format(f"n{i}") for i in range(8)])[3] == "Head n3\nStory n3"
+    teaser = "<body><div><p>The whole long story of the page {0}</p></div><article>More {0}</article></body>"
+    assert main_texts(spark, [teaser.format(f"n{i}") for i in range(8)])[3] == "The whole long story of the page n3\nMore n3"
+    # An article at several addresses of a host, once with an edited ending, is no template.
+    copy = "<body><article><h1>Same</h1><p>" + "long text " * 30 + "</p><p>{0}</p></article></body>"
+    assert main_texts(spark, [copy.format(x) for x in ("end", "end", "end", "other end")])[3].startswith("Same\nlong text")
+
+
 def test_fingerprints_of_equal_and_shared_text(spark):
     rng = random.Random(3)
     shared, other = " ".join(words(rng, 60)), " ".join(words(rng, 60))
