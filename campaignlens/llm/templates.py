@@ -6,7 +6,10 @@ pages of a host form an equivalence class. A class that is large, frequent
 and nests with the others is part of the host's template; what lies between
 template tokens are slots. The text of a page is what its slots hold, without
 those whose elements say that they are something else (menus, footers,
-adverts, comments and so on). Where a page marks an article that holds most
+adverts, comments and so on). An element that holds the page's article, or
+nearly all its text, is a wrapper whatever it says. Within articles, and where
+an id only repeats a heading, a name counts if the host repeats the element.
+Where a page marks an article that holds most
 of this text, only the slots in it count. Pages with the same content are no
 evidence of a template, so an article that a host shows at several addresses
 stays whole.
@@ -19,7 +22,8 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -45,34 +49,68 @@ ASIDE_WORDS = frozenset(
     "newsletter subscribe subscription signup login comment comments disqus reply replies respond related recommended "
     "share sharing social pagination pager popup modal overlay search form".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HEADER_WORDS = frozenset("header masthead topbar".split())
 NOT_ABOUT_ITSELF = frozenset("has with no without is".split())
 CLASS_TOKENS, CLASS_PAGES = 3, 3
 PARAGRAPH = 200  # characters of a run that is long enough to tell one content from another
-MASK = (1 << 63) - 1
+# Keys of elements by their names lie above all other keys.
+NAMED = 1 << 62
+MASK = NAMED - 1
 
 
-def _names(attributes: str) -> tuple[set[str], bool]:
-    """Words of an element's class, id and role, and whether it is hidden."""
-    words, hidden = set(), False
+class Aside(NamedTuple):
+    """An element that says that it is no part of the text."""
+
+    above: int  # the aside around it, 0 for none
+    key: int
+    doubtful: bool  # counts only if the host's pages repeat it
+    id: str
+    wraps: bool  # may be a wrapper of a page without an article
+
+
+class Token(NamedTuple):
+    key: int
+    run: str | None = None  # None for a tag
+    article: int = 0  # number of the article it lies in, from 1
+    aside: int = 0
+    prose: bool = True  # not only links outside an article
+
+
+class Page(NamedTuple):
+    tokens: list[Token]
+    asides: list[Aside]  # from 1
+    articles: list[int]  # the aside around each article, from 1
+
+
+def _names(attributes: str) -> tuple[set[str], set[str], str, bool]:
+    """Words of an element's class and role, those of its id, the id's letters, and whether it is hidden."""
+    words, id_words, own_id, hidden = set(), set(), "", False
     for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if name.lower() in ("class", "id", "role"):
+        value, name = "".join(values), name.lower()
+        if name in ("class", "id", "role"):
             for part in value.split():
                 found = [w.lower() for w in WORD.findall(part)]
                 if found and found[0] not in NOT_ABOUT_ITSELF:
-                    words.update(found)
-        elif name.lower() == "style":
+                    (id_words if name == "id" else words).update(found)
+            if name == "id":
+                own_id = _letters(value)
+        elif name == "style":
             hidden |= "display:none" in value.replace(" ", "").lower()
         else:
             hidden |= value.lower() != "false"
-    return words, hidden
+    return words, id_words, own_id, hidden
+
+
+def _letters(text: str) -> str:
+    return "".join(filter(str.isalpha, text.lower()))
 
 
-def page_tokens(page: str | None) -> list[tuple[int, str | None, bool, bool]]:
-    """The page's tokens in order: key, text (None for a tag), in an article, and whether it is main text by its elements."""
-    out: list[tuple[int, str | None, bool, bool]] = []
-    stack = [("", 0, False, True)]  # tag, path, in an article, wanted
+def parse_page(page: str | None) -> Page:
+    """The page's tokens in order, and its asides and articles."""
+    out: list[Token] = []
+    asides, articles = [Aside(0, 0, False, "", False)], [0]
+    stack = [("", 0, 0, 0)]  # tag, path, article, aside
     text: list[str] = []
     linked = plain = False
     page, at = page or "", 0
@@ -81,9 +119,15 @@ def page_tokens(page: str | None) -> list[tuple[int, str | None, bool, bool]]:
         nonlocal linked, plain
         run = " ".join("".join(text).split())
         if run:
-            _, path, article, wanted = stack[-1]
+            tag, path, article, aside = stack[-1]
             key = xxhash.xxh3_64_intdigest(f"{path} {run}".encode("utf-8", "replace")) & MASK
-            out.append((key, run, article, wanted and (article or plain or not linked)))
+            out.append(Token(key, run, article, aside, bool(article or plain or not linked)))
+            if aside and tag in HEADINGS:
+                heading = _letters(run)
+                while aside:
+                    if heading and asides[aside].id == heading:
+                        asides[aside] = asides[aside]._replace(doubtful=True)
+                    aside = asides[aside].above
         text.clear()
         linked = plain = False
 
@@ -118,27 +162,62 @@ def page_tokens(page: str | None) -> list[tuple[int, str | None, bool, bool]]:
             depth = max(i for i, s in enumerate(stack) if s[0] == tag)
             if all(s[0] in INLINE or s[0] == "p" for s in stack[depth + 1 :]):
                 del stack[depth:]
-        _, path, article, wanted = stack[-1]
-        words, hidden = _names(attributes) if attributes else (set(), False)
+        _, path, article, aside = stack[-1]
+        words, id_words, own_id, hidden = _names(attributes) if attributes else (frozenset(), frozenset(), "", False)
         path = xxhash.xxh3_64_intdigest(f"{path}/{tag}") & MASK
         if tag not in ("html", "body"):
-            article = article or (wanted and (tag in ("article", "main") or "main" in words) and not words & ASIDE_WORDS)
-            wanted = wanted and not (
-                hidden or tag in ASIDE_TAGS or words & ASIDE_WORDS or not article and (tag == "header" or words & HEADER_WORDS)
-            )
-        out.append((path, None, article, wanted))
+            if tag in HEADINGS:
+                id_words = frozenset()  # made from the heading
+            named, by_id = words & ASIDE_WORDS, id_words & ASIDE_WORDS
+            if not article and not named and not by_id and (tag in ("article", "main") or "main" in words | id_words):
+                articles.append(aside)
+                article = len(articles) - 1
+            if not article:
+                named, by_id = named | words & HEADER_WORDS, by_id | id_words & HEADER_WORDS
+            sure = hidden or tag in ASIDE_TAGS or tag == "header" and not article
+            if sure or named or by_id:
+                key = NAMED | xxhash.xxh3_64_intdigest(f"{path} {sorted(named | by_id)}") & MASK
+                wraps = not hidden and (tag == "form" or not sure)
+                asides.append(Aside(aside, key, not sure and bool(article), "" if sure or named else own_id, wraps))
+                aside = len(asides) - 1
+                if not sure:
+                    out.append(Token(key, None, article, aside))
+        out.append(Token(path, None, article, aside))
         if tag not in VOID and not attributes.endswith("/"):
-            stack.append((tag, path, article, wanted))
+            stack.append((tag, path, article, aside))
     flush()
-    return out
+    return Page(out, asides, articles)
+
+
+def main_runs(page: Page, template: Collection[int] = ()) -> list[Token]:
+    """The runs of text outside asides. Template runs are among them, but are no reason to take an aside for a wrapper."""
+    runs = [t for t in page.tokens if t.run is not None and t.prose]
+    wrappers: set[int] = set()
+    while True:
+        outermost = [0]  # for every aside, the outermost one that drops it
+        for i, aside in enumerate(page.asides[1:], 1):
+            drops = i not in wrappers and (not aside.doubtful or aside.key in template)
+            outermost.append(outermost[aside.above] or i * drops)
+        kept = [t for t in runs if not outermost[t.aside]]
+        left, held = sum(len(t.run) for t in kept), Counter()
+        for t in runs:
+            if (top := outermost[t.aside]) and t.key not in template:
+                held[top, 0] += len(t.run)
+                if t.article and outermost[page.articles[t.article]] == top:
+                    held[top, t.article] += len(t.run)
+        # An article in an aside must outweigh what is left of the page, other text by far.
+        found = {top for (top, article), n in held.items() if (n > left if article else page.asides[top].wraps and n > 10 * left)}
+        if not found:
+            return kept
+        wrappers.add(max(found, key=lambda top: held[top, 0]))
 
 
-def _content(tokens: list[tuple[int, str | None, bool, bool]]) -> int:
+def _content(page: Page) -> int:
     """Two bits of 62 that stand for a page's content: its two longest paragraphs, or all its text where it has none.
 
     Copies share a bit even if some of their paragraphs were edited.
     """
-    runs = [run for _, run, _, wanted in tokens if run is not None and wanted]
+    runs = [t.run for t in main_runs(page)]
     longest = sorted({run for run in runs if len(run) >= PARAGRAPH}, key=lambda run: (-len(run), run))[:2]
     one, other = (longest * 2)[:2] or ["\n".join(runs)] * 2
     hashes = (xxhash.xxh3_64_intdigest(run.encode("utf-8", "replace"), seed=i) for i, run in enumerate((one, other)))
@@ -150,13 +229,15 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pages in batches:
         rows = []
         for host, url, page in pages[["host", "url", "html"]].itertuples(index=False):
-            tokens = page_tokens(page)
+            parsed = parse_page(page)
+            tokens = parsed.tokens
             own = xxhash.xxh3_64_intdigest(f"{url} {page}".encode("utf-8", "replace"))
             first: dict[int, int] = {}
             for place, (key, *_) in enumerate(tokens):
                 first.setdefault(key, place)
-            counts, content = Counter(key for key, *_ in tokens), _content(tokens)
-            rows += [(host, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, n)) & MASK, first[k] / len(tokens), content) for k, n in counts.items()]
+            counts, content = Counter(key for key, *_ in tokens), _content(parsed)
+            # An element known by its names is a class of its own, however often a page has it.
+            rows += [(host, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, k if k >= NAMED else n)) & MASK, first[k] / len(tokens), content) for k, n in counts.items()]
         yield pd.DataFrame(rows, columns=["host", "token", "vector", "place", "content"])
 
 
@@ -178,7 +259,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     classes = frequent.groupBy("host", "pages", "vector").agg(
         F.collect_list(F.struct("place", "token")).alias("members"), F.min("place").alias("begin"), F.max("place").alias("end")
     )
-    large = classes.where(F.size("members") >= CLASS_TOKENS)
+    large = classes.where((F.size("members") >= CLASS_TOKENS) | (F.col("members")[0]["token"] >= NAMED))
     return large.groupBy("host").agg(F.sort_array(F.collect_list(F.struct((-F.col("pages")).alias("rank"), "begin", "end", "members"))).alias("template"))
 
 
@@ -195,20 +276,20 @@ def nested_classes(template: list) -> list[list[int]]:
 
 def main_text(page: str | None, classes: list[list[int]]) -> str:
     """The blocks of a page's slots that are main text, one per line."""
-    tokens = page_tokens(page)
+    parsed = parse_page(page)
     first: dict[int, int] = {}
-    for place, (key, *_) in enumerate(tokens):
+    for place, (key, *_) in enumerate(parsed.tokens):
         first.setdefault(key, place)
     template: set[int] = set()
     for members in classes:
         places = [first.get(t, -1) for t in members]
         if places[0] >= 0 and places == sorted(places):
             template.update(members)
-    runs = [(key, run, article) for key, run, article, wanted in tokens if run is not None and wanted]
+    runs = main_runs(parsed, template)
     # A page that is all template is a copy of its neighbours: then the elements alone decide.
-    slots = [x for x in runs if x[0] not in template] or runs
-    marked = [run for _, run, article in slots if article]
-    every = [run for _, run, _ in slots]
+    slots = [t for t in runs if t.key not in template] or runs
+    marked = [t.run for t in slots if t.article]
+    every = [t.run for t in slots]
     # An article with less text than the rest of the page is a teaser.
     return "\n".join(marked if 2 * sum(map(len, marked)) >= sum(map(len, every)) > 0 else every)
 

@@ -194,6 +194,17 @@ def test_templates_cut_articles_too_and_teasers_are_not_the_page(spark):
     assert main_texts(spark, [copy.format(x) for x in ("end", "end", "end", "other end")])[3].startswith("Same\nlong text")
 
 
+def test_names_drop_neither_wrappers_nor_sections(spark):
+    article = "<nav>Menu</nav><article><h1>Head</h1><p>The story</p></article><div>Imprint</div>"
+    assert main_texts(spark, [f"<body><div class='right-sidebar'>{article}</div></body>"]) == ["Head\nThe story"]
+    assert main_texts(spark, [f"<body><form id=search>{article}</form></body>"]) == ["Head\nThe story"]
+    assert main_texts(spark, ["<form><div>Menu</div><p>A page without an article</p><div class=comments>no</div></form>"]) == ["Menu\nA page without an article"]
+    headed = "<section id='sharing-data'><h2 id='related-work'>Sharing data</h2><p>How we share</p></section>"
+    assert main_texts(spark, [f"<article><p>First</p>{headed}</article>", f"<div><p>First</p>{headed}</div>"]) == ["First\nSharing data\nHow we share"] * 2
+    related = "<body><article><h1>Head {0}</h1><p>Story {0}</p><div class=related><p>Read on: {0}</p></div></article></body>"
+    assert main_texts(spark, [related.format(f"n{i}") for i in range(8)])[3] == "Head n3\nStory n3"
+
+
 def test_fingerprints_of_equal_and_shared_text(spark):
     rng = random.Random(3)
     shared, other = " ".join(words(rng, 60)), " ".join(words(rng, 60))
