@@ -3,7 +3,9 @@
 A page is a row of tokens: tags, and runs of text between them, each with its
 path of open elements. Tokens that occur equally often on exactly the same
 pages of a host form an equivalence class. A class that is large, frequent
-and nests with the others is part of the host's template; what lies between
+and nests with the others is part of the host's template. Frequency counts
+among all pages of the host and among those of one layout, so each of many
+layouts has its own template besides what all pages share. What lies between
 template tokens are slots. The text of a page is what its slots hold, without
 those whose elements say that they are something else (menus, footers,
 adverts, comments and so on). An element that holds the page's article, or
@@ -27,13 +29,17 @@ from typing import NamedTuple
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.plans.storage import new_output_dir
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[/!?][^>]*>|([^<]+|<)", re.S
 )
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+# The start of an element that lays out a page, with its first name.
+BOX = r"(?i)<(?:body|div|section|table|nav|header|aside|form|center|frameset)\b(?:[^>]*?\bclass\s*=\s*[\"']?[\w-]+)?"
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # HTML elements without content, with content that is no text, and those that stay within a line.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -228,7 +234,7 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per page and token, a hash of the page and the token's count there, the place of its first occurrence and the page's content."""
     for pages in batches:
         rows = []
-        for host, url, page in pages[["host", "url", "html"]].itertuples(index=False):
+        for host, layout, url, page in pages[["host", "layout", "url", "html"]].itertuples(index=False):
             parsed = parse_page(page)
             tokens = parsed.tokens
             own = xxhash.xxh3_64_intdigest(f"{url} {page}".encode("utf-8", "replace"))
@@ -237,30 +243,50 @@ def _occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 first.setdefault(key, place)
             counts, content = Counter(key for key, *_ in tokens), _content(parsed)
             # An element known by its names is a class of its own, however often a page has it.
-            rows += [(host, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, k if k >= NAMED else n)) & MASK, first[k] / len(tokens), content) for k, n in counts.items()]
-        yield pd.DataFrame(rows, columns=["host", "token", "vector", "place", "content"])
+            rows += [(host, layout, k, xxhash.xxh3_64_intdigest(b"%d %d" % (own, k if k >= NAMED else n)) & MASK, first[k] / len(tokens), content) for k, n in counts.items()]
+        yield pd.DataFrame(rows, columns=["host", "layout", "token", "vector", "place", "content"])
+
+
+def layout(page: Column) -> Column:
+    """A number for the boxes that a page opens before its first heading, paragraph or article, with their names."""
+    outer = F.regexp_extract(page, r"(?is)<body\b.*?(?=<(?:h[1-6]|p|article|main)\b|\z)", 0)
+    boxes = F.regexp_extract_all(outer, F.lit(BOX), F.lit(0))
+    return F.xxhash64(F.array_distinct(F.transform(boxes, lambda x: F.regexp_replace(F.lower(x), "[0-9]+", "")))).bitwiseOR(F.lit(1))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """host and template: its tokens as structs of group, place and token, from pages with host, url and html.
+    """host, layout and template: its classes as structs of rank, begin, end and members, from pages with host, layout, url and html.
 
     Vectors are compared by an exclusive-or of hashes, so a host's pages are
-    counted where they lie and never gathered. Tokens on half of the host's
-    pages are few however many pages there are.
+    counted where they lie and never gathered. Tokens on a quarter of the pages
+    are at most four times as many as an average page has, however many pages
+    there are. Layout 0 stands for all pages of a host. The classes are stored,
+    as both they and those of single layouts are made in one pass.
     """
-    seen = pages.where("host <> ''").mapInPandas(_occurrences, "host string, token long, vector long, place double, content long")
-    tokens = seen.groupBy("host", "token").agg(
+    seen = pages.where("host <> ''").mapInPandas(
+        _occurrences, "host string, layout long, token long, vector long, place double, content long"
+    )
+    both = F.explode(F.array(F.lit(0).cast("long"), "layout")).alias("layout")
+    tokens = seen.select("host", both, "token", "vector", "place", "content").groupBy("host", "layout", "token").agg(
         F.count("*").alias("pages"), F.bit_xor("vector").alias("vector"), F.avg("place").alias("place"), F.bit_or("content").alias("contents")
     )
     half = F.lit((1 << 31) - 1)
     contents = F.greatest(F.bit_count(F.col("contents").bitwiseAND(half)), F.bit_count(F.shiftright("contents", 31)))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    frequent = tokens.where((F.col("pages") >= CLASS_PAGES) & (contents >= CLASS_PAGES)).join(sizes, "host").where("2 * pages >= all_pages")
-    classes = frequent.groupBy("host", "pages", "vector").agg(
+    sizes = pages.where("host <> ''").groupBy("host", "layout").agg(F.count("*").alias("all_pages"))
+    whole = sizes.groupBy("host").agg(F.lit(0).cast("long").alias("layout"), F.sum("all_pages").alias("all_pages"))
+    repeated = tokens.where((F.col("pages") >= CLASS_PAGES) & (contents >= CLASS_PAGES))
+    frequent = repeated.join(sizes.unionByName(whole), ["host", "layout"]).where("4 * pages >= all_pages")
+    classes = frequent.groupBy("host", "layout", "pages", "vector").agg(
         F.collect_list(F.struct("place", "token")).alias("members"), F.min("place").alias("begin"), F.max("place").alias("end")
     )
     large = classes.where((F.size("members") >= CLASS_TOKENS) | (F.col("members")[0]["token"] >= NAMED))
-    return large.groupBy("host").agg(F.sort_array(F.collect_list(F.struct((-F.col("pages")).alias("rank"), "begin", "end", "members"))).alias("template"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("pages")).alias("rank"), "begin", "end", "members")))
+    folder = f"{new_output_dir(pages.sparkSession, 'page-templates')}/templates"
+    large.groupBy("host", "layout").agg(ranked.alias("template")).write.parquet(folder)
+    stored = pages.sparkSession.read.parquet(folder)
+    own = stored.where("layout <> 0").withColumnRenamed("template", "own")
+    shared = stored.where("layout = 0").select("host", F.col("template").alias("shared"))
+    return sizes.join(shared, "host", "left").join(own, ["host", "layout"], "left").select("host", "layout", "shared", "own")
 
 
 def nested_classes(template: list) -> list[list[int]]:
@@ -295,20 +321,20 @@ def main_text(page: str | None, classes: list[list[int]]) -> str:
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known: dict[str, list[list[int]]] = {}
+    known: dict[tuple[str, int], list[list[int]]] = {}
     for pages in batches:
         texts = []
-        for host, page, template in pages[["host", "html", "template"]].itertuples(index=False):
-            if host not in known:
+        for host, layout, page, *templates in pages[["host", "layout", "html", "shared", "own"]].itertuples(index=False):
+            if (host, layout) not in known:
                 if len(known) >= 1000:
                     known.clear()
-                known[host] = nested_classes(template) if template is not None else []
-            texts.append(main_text(page, known[host]))
+                known[host, layout] = [group for template in templates if template is not None for group in nested_classes(template)]
+            texts.append(main_text(page, known[host, layout]))
         yield pd.DataFrame({"page_id": pages["page_id"].astype("Int64"), "url": pages["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html)."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    return rows.join(host_templates(rows), "host", "left").mapInPandas(_extract, "page_id long, url string, text string, n_chars long")
+    rows = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"), layout(F.coalesce("html", F.lit(""))).alias("layout"))
+    return rows.join(host_templates(rows), ["host", "layout"], "left").mapInPandas(_extract, "page_id long, url string, text string, n_chars long")

@@ -205,6 +205,19 @@ def test_names_drop_neither_wrappers_nor_sections(spark):
     assert main_texts(spark, [related.format(f"n{i}") for i in range(8)])[3] == "Head n3\nStory n3"
 
 
+def test_every_layout_of_a_host_has_its_template(spark):
+    boxes = ["<div>{1}</div><div>{2}</div>", "<section><div>{1}</div><div>{2}</div></section>", "<table><tr><td>{1}<td>{2}</table>"]
+    boxes += [f"<div class=kind-{x}><div>{{1}}</div><div>{{2}}</div></div>" for x in "abc"]
+    pages = [
+        "<html><body>" + boxes[i % 6].format("", f"Menu of {i % 6}", f"Notice of {i % 6}") + f"<div><p>Story n{i}</p></div></body></html>"
+        for i in range(60)
+    ]
+    assert main_texts(spark, pages) == [f"Story n{i}" for i in range(60)]
+    # Layouts of the same boxes differ in their words only.
+    same = [f"<html><body><div>Menu {i % 3}</div><div>Notice {i % 3}</div><div>Imprint {i % 3}</div><p>Story n{i}</p></body></html>" for i in range(30)]
+    assert main_texts(spark, same) == [f"Story n{i}" for i in range(30)]
+
+
 def test_fingerprints_of_equal_and_shared_text(spark):
     rng = random.Random(3)
     shared, other = " ".join(words(rng, 60)), " ".join(words(rng, 60))
