@@ -1,11 +1,14 @@
 """Document fingerprints by winnowing, in Spark's own functions throughout.
 
 A text is cut into pieces of at most four characters that never span white
-space, so pieces fall into step again at the next word. Every four pieces in
+space, so pieces fall into step again at the next word. In scripts without
+spaces, such as Chinese, Japanese and Thai, a piece starts at every character
+and holds the four after it as well, so a gram there is eight characters that
+may start anywhere. Every four pieces in
 a row are a gram, hashed by joining hashes of half the length. Of each eight
 grams in a row the smallest hash is kept, the rightmost of equal ones, with
 its position. So any passage of eleven pieces that two texts share leaves a
-common hash in both fingerprints.
+common hash in both fingerprints; without spaces, that is fifteen characters.
 
 A null, empty or blank text has an empty fingerprint; one shorter than a gram
 is a single gram.
@@ -16,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE = r"\S{1,4}"
+# Thai to Myanmar, Khmer, Chinese characters, kana and bopomofo.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u2FDF\u3005-\u3007\u3040-\u312F\u31A0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+# The first group is the piece; the match ends where the next one starts.
+PIECE = rf"(?=([^\s{UNSPACED}]{{1,4}}|[{UNSPACED}]{{1,5}}))(?:[^\s{UNSPACED}]{{1,4}}|[{UNSPACED}])"
 GRAM, WINDOW = 4, 8  # powers of two, as both are built by doubling
 # A kept gram is one number: 39 bits of hash above 24 bits that count positions down.
 POSITION_BITS = 24
@@ -38,7 +44,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
     Each step is a projection of its own, so that an array is made once however often the next one reads it.
     """
-    df = df.withColumn(name, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)))
+    df = df.withColumn(name, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1)))
     df = df.withColumn(name, F.transform(name, lambda x: F.xxhash64(x)))
     step = 1
     while step < GRAM:

@@ -231,6 +231,19 @@ def test_fingerprints_of_equal_and_shared_text(spark):
     assert pairs.select(likeness(F.col("fa"), F.col("fb"))).first()[0] > 0
 
 
+def test_passages_without_spaces_are_found_wherever_they_start(spark):
+    rng = random.Random(4)
+    rows = []
+    for first, last in ((0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E)):
+        make = lambda n, a=first, b=last: "".join(chr(rng.randint(a, b)) for _ in range(n))
+        for shift in range(8):
+            passage = make(15)
+            rows.append((make(20) + passage + make(9), make(20 + shift) + passage + make(7)))
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = with_fingerprint(with_fingerprint(df, "a", "fa"), "b", "fb")
+    assert all(r[0] > 0 for r in df.select(likeness(F.col("fa"), F.col("fb"))).collect())
+
+
 @given(st.text(alphabet="<>[]\\/|sINSTYim_startend ", max_size=40) | st.sampled_from(["<s>", "<\\\\s>", "<<SYS>>[INST]"]))
 def test_control_strings_are_escaped_reversibly(text):
     assert unescape(escape(text)) == text
