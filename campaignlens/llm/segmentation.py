@@ -13,6 +13,7 @@ texts differ from it in the words where a second choice costs least.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from bisect import insort
 from collections.abc import Callable, Iterator
@@ -21,7 +22,9 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from campaignlens.llm.word_table import WordTable
@@ -31,30 +34,50 @@ SPACE = "▁"
 WORDS = re.compile(r" *[^ \n]+|\n| +")
 SCHEMA = (
     "doc_id long, n_pieces long, score double, ids array<int>, "
-    "others array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>"
+    "others array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>, "
+    "digest string"
 )
 
 
+def piece_values(sp: SentencePieceProcessor) -> list[bytes]:
+    """What every piece of a model stands for in a text."""
+    values = []
+    for i in range(sp.get_piece_size()):
+        if sp.is_byte(i):
+            values.append(bytes([int(sp.id_to_piece(i)[3:5], 16)]))
+        elif sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i):
+            values.append(b"")
+        else:
+            values.append(sp.id_to_piece(i).replace(SPACE, " ").encode())
+    return values
+
+
+def joined_text(values: list[bytes]) -> str:
+    """The text that pieces with these values make, without the space put before it."""
+    return b"".join(values).decode("utf-8", "replace")[1:]
+
+
+def text_digest(text: str | None) -> str:
+    """SHA-256 of a text, of which null is an empty one."""
+    return hashlib.sha256((text or "").encode("utf-8", "replace")).hexdigest()
+
+
 class PieceLattice:
     """N-best segmentation and decoding with one model."""
 
     def __init__(self, model: bytes, best: int):
         sp = SentencePieceProcessor(model_proto=model)
         self.best = best
-        self.pieces, self.bytes, self.value = ahocorasick.Automaton(), {}, []
+        self.pieces, self.bytes, self.value = ahocorasick.Automaton(), {}, piece_values(sp)
         lowest = 0.0
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.value.append(bytes([int(piece[3:5], 16)]))
-            elif sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i):
-                self.value.append(b"")
-            else:
+            elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
                 if "\n" in piece or SPACE in piece.lstrip(SPACE):
                     raise ValueError(f"piece {piece!r} spans words")
                 self.pieces.add_word(piece, (len(piece), sp.get_score(i), (i,)))
-                self.value.append(piece.replace(SPACE, " ").encode())
                 lowest = min(lowest, sp.get_score(i))
         self.pieces.make_automaton()
         self.single = {piece for piece in self.pieces if len(piece) == 1}
@@ -137,7 +160,7 @@ class PieceLattice:
 
     def decode(self, ids: Iterator[int]) -> str:
         """The text of a segmentation, exactly as it was."""
-        return b"".join(map(self.value.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return joined_text([self.value[i] for i in ids])
 
 
 @lru_cache(maxsize=2)
@@ -155,8 +178,8 @@ def _segment(model: bytes, best: int) -> Callable:
                 for doc_id, text in docs.iloc[first : first + 1000][["doc_id", "text"]].itertuples(index=False):
                     score, ids, others = lattice.segment(text)
                     edited = [{"score": s, "edits": [{"start": a, "length": n, "ids": i} for a, n, i in e]} for s, e in others]
-                    rows.append((doc_id, len(ids), score, ids.astype(np.int32), edited))
-                out = pd.DataFrame(rows, columns=["doc_id", "n_pieces", "score", "ids", "others"])
+                    rows.append((doc_id, len(ids), score, ids.astype(np.int32), edited, text_digest(text)))
+                out = pd.DataFrame(rows, columns=["doc_id", "n_pieces", "score", "ids", "others", "digest"])
                 yield out.astype({"doc_id": "Int64"})
 
     return segment
@@ -165,13 +188,41 @@ def _segment(model: bytes, best: int) -> Callable:
 def segment_documents(docs: DataFrame, model: bytes, best: int = 3) -> DataFrame:
     """The ``best`` segmentations of every text: the first in full, the others as edits of it.
 
-    A null or empty text has no pieces, score 0 and no others. Only ``doc_id`` and ``text`` are read.
+    ``digest`` is the SHA-256 of the text. A null or empty text has no pieces, score 0 and no others. Only ``doc_id`` and ``text`` are read.
     """
     return docs.select("doc_id", "text").mapInPandas(_segment(model, best), SCHEMA)
 
 
-def apply_edits(ids: list[int], edits: list[tuple[int, int, list[int]]]) -> list[int]:
-    """The ids of another segmentation, from the best one's and its edits."""
+@lru_cache(maxsize=2)
+def shared_values(model: bytes) -> list[bytes]:
+    """One list of piece values per Python worker and model."""
+    return piece_values(SentencePieceProcessor(model_proto=model))
+
+
+def _decode(model: bytes) -> Callable:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = shared_values(model)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
+                texts = []
+                for ids, others in zip(part.column("ids"), part.column("others").to_pylist(), strict=True):
+                    best = [values[i] for i in ids.values.to_numpy().tolist()]
+                    edited = [[(e["start"], e["length"], [values[i] for i in e["ids"]]) for e in o["edits"]] for o in others]
+                    texts.append([joined_text(best), *(joined_text(apply_edits(best, edits)) for edits in edited)])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.list_(pa.string()))], [*part.schema.names, "texts"])
+
+    return decode
+
+
+def decode_segmentations(segmented: DataFrame, model: bytes) -> DataFrame:
+    """``segmented``, as `segment_documents` makes it, with ``texts``: what each segmentation decodes to, the best one first."""
+    schema = StructType([*segmented.schema.fields]).add("texts", ArrayType(StringType()))
+    return segmented.mapInArrow(_decode(model), schema)
+
+
+def apply_edits(ids: list, edits: list[tuple[int, int, list]]) -> list:
+    """The ids of another segmentation, from the best one's and its edits; or what the ids stand for, likewise."""
     out, at = [], 0
     for start, length, new in edits:
         out += [*ids[at:start], *new]

@@ -19,7 +19,7 @@ from campaignlens.llm import jobs, quality_rules, training_order, warc
 from campaignlens.llm.chat_trees import escape, format_conversations, read_conversations, unescape
 from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.packing import pack, pack_documents
-from campaignlens.llm.segmentation import PieceLattice, apply_edits, segment_documents
+from campaignlens.llm.segmentation import PieceLattice, apply_edits, decode_segmentations, segment_documents
 from campaignlens.llm.templates import extract_main_text
 from campaignlens.llm.winnowing import likeness, with_fingerprint
 from campaignlens.llm.word_bpe import WordBpe
@@ -281,3 +281,10 @@ def test_segmentations_are_the_best_of_all(spark, docs):
     for r in segment_documents(docs, model).collect():
         assert lattice.decode(r.ids) == texts[r.doc_id]
         assert all(lattice.decode(apply_edits(r.ids, o.edits)) == texts[r.doc_id] and o.score <= r.score for o in r.others)
+    for r in decode_segmentations(segment_documents(docs, model), model).collect():
+        assert r.texts == [texts[r.doc_id]] * (1 + len(r.others))
+
+
+def test_every_document_is_read_back_from_its_segmentations(spark, sf001):
+    got = jobs.best_segmentations(spark, sf001)
+    assert got.where("decodes").count() == got.count() > 0
