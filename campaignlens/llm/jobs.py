@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.llm.filter_audit import audit_filters
 from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.packing import pack_documents
 from campaignlens.llm.quality_model import RuleModel, fit_quality_model, text_statistics
 from campaignlens.llm.quality_rules import BASE_POLICY, CORPUS_POLICY, rejected, rule_ledger
 from campaignlens.llm.segmentation import decode_segmentations, segment_documents
 from campaignlens.llm.templates import extract_main_text
+from campaignlens.llm.toxicity import fit_toxicity_model
 from campaignlens.llm.training_order import write_training_order
 from campaignlens.llm.warc import read_archives, verified_digest, write_pages
 from campaignlens.plans.storage import new_output_dir
@@ -107,3 +109,15 @@ def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_segmentations(segment_documents(table(spark, folder, "documents"), model), model)
     exact = F.forall("texts", lambda text: F.sha2(text.cast("binary"), 256) == F.col("digest"))
     return decoded.select("doc_id", "n_pieces", "score", "ids", "others", exact.alias("decodes"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from every language's documents, alone and in all their orders."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is toxic, for every document, learned outside the held-out fifth."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    scored = fit_toxicity_model(docs, labels.where(~held_out())).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
