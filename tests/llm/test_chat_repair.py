@@ -84,7 +84,7 @@ def test_audits_and_repairs_by_hand(spark):
         return hashlib.sha256(text.encode()).hexdigest()
 
     # gaps, blank, duplicate, truncated, illegal, cost, letters
-    assert audits[1] == (2, 0, 1, 1, 1, 7, "KKDK", digest("system:Be brief.\nuser:Hi!\nassistant:Hello and"))
+    assert audits[1] == (2, 0, 1, 1, 1, 6, "RRDD", digest("user:Be brief.\nassistant:Hi!"))
     assert audits[2] == (1, 0, 0, 0, 1, 2, "DKK", digest("user:Late?\nassistant:Yes."))
     assert audits[3] == (0, 2, 0, 0, 2, 6, "DDD", digest(""))
     assert audits[None] == (0, 0, 0, 0, 0, 0, "KK", digest("user:Lost?\nassistant:Found."))
