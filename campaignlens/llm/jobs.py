@@ -12,7 +12,7 @@ from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.packing import pack_documents
 from campaignlens.llm.quality_model import RuleModel, fit_quality_model, text_statistics
 from campaignlens.llm.quality_rules import BASE_POLICY, CORPUS_POLICY, rejected, rule_ledger
-from campaignlens.llm.segmentation import decode_segmentations, segment_documents
+from campaignlens.llm.segmentation import segment_documents
 from campaignlens.llm.templates import extract_main_text
 from campaignlens.llm.toxicity import fit_toxicity_model
 from campaignlens.llm.training_order import write_training_order
@@ -106,9 +106,7 @@ def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The three best segmentations of every document into pieces, and whether all of them decode to its text."""
     with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    decoded = decode_segmentations(segment_documents(table(spark, folder, "documents"), model), model)
-    exact = F.forall("texts", lambda text: F.sha2(text.cast("binary"), 256) == F.col("digest"))
-    return decoded.select("doc_id", "n_pieces", "score", "ids", "others", exact.alias("decodes"))
+    return segment_documents(table(spark, folder, "documents"), model)
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ texts differ from it in the words where a second choice costs least.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import insort
 from collections.abc import Callable, Iterator
@@ -35,7 +34,7 @@ WORDS = re.compile(r" *[^ \n]+|\n| +")
 SCHEMA = (
     "doc_id long, n_pieces long, score double, ids array<int>, "
     "others array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>, "
-    "digest string"
+    "decodes boolean"
 )
 
 
@@ -57,11 +56,6 @@ def joined_text(values: list[bytes]) -> str:
     return b"".join(values).decode("utf-8", "replace")[1:]
 
 
-def text_digest(text: str | None) -> str:
-    """SHA-256 of a text, of which null is an empty one."""
-    return hashlib.sha256((text or "").encode("utf-8", "replace")).hexdigest()
-
-
 class PieceLattice:
     """N-best segmentation and decoding with one model."""
 
@@ -162,6 +156,12 @@ class PieceLattice:
         """The text of a segmentation, exactly as it was."""
         return joined_text([self.value[i] for i in ids])
 
+    def decodes(self, text: str | None, ids: np.ndarray, others: list) -> bool:
+        """Whether a segmentation and all edits of it, as `segment` gives them, stand for the text."""
+        best = [self.value[i] for i in ids.tolist()]
+        same = (b"".join(best[at : at + n]) == b"".join([self.value[i] for i in new]) for _, edits in others for at, n, new in edits)
+        return joined_text(best) == (text or "").encode("utf-8", "replace").decode() and all(same)
+
 
 @lru_cache(maxsize=2)
 def shared_lattice(model: bytes, best: int) -> PieceLattice:
@@ -178,8 +178,8 @@ def _segment(model: bytes, best: int) -> Callable:
                 for doc_id, text in docs.iloc[first : first + 1000][["doc_id", "text"]].itertuples(index=False):
                     score, ids, others = lattice.segment(text)
                     edited = [{"score": s, "edits": [{"start": a, "length": n, "ids": i} for a, n, i in e]} for s, e in others]
-                    rows.append((doc_id, len(ids), score, ids.astype(np.int32), edited, text_digest(text)))
-                out = pd.DataFrame(rows, columns=["doc_id", "n_pieces", "score", "ids", "others", "digest"])
+                    rows.append((doc_id, len(ids), score, ids.astype(np.int32), edited, lattice.decodes(text, ids, others)))
+                out = pd.DataFrame(rows, columns=["doc_id", "n_pieces", "score", "ids", "others", "decodes"])
                 yield out.astype({"doc_id": "Int64"})
 
     return segment
@@ -188,7 +188,8 @@ def _segment(model: bytes, best: int) -> Callable:
 def segment_documents(docs: DataFrame, model: bytes, best: int = 3) -> DataFrame:
     """The ``best`` segmentations of every text: the first in full, the others as edits of it.
 
-    ``digest`` is the SHA-256 of the text. A null or empty text has no pieces, score 0 and no others. Only ``doc_id`` and ``text`` are read.
+    ``decodes`` tells whether all of them, decoded again, give the text. A null or empty text has no pieces,
+    score 0 and no others. Only ``doc_id`` and ``text`` are read.
     """
     return docs.select("doc_id", "text").mapInPandas(_segment(model, best), SCHEMA)
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from itertools import count, islice
 
 import numpy as np
 
-# Words kept before the table starts anew; about 300 bytes each.
-MOST_WORDS = 700_000
+# Memory that a table takes before it starts anew, and that of a word's place in it besides its text and ids.
+MOST_BYTES, WORD_BYTES = 200_000_000, 110
 
 
 def _room(array: np.ndarray, need: int) -> np.ndarray:
@@ -30,7 +31,7 @@ class WordTable:
         # Numbers a new word when it is looked up.
         self.number: dict[str, int] = defaultdict(count().__next__)
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.used = 0
+        self.used = self.text_bytes = 0
         self.begin = np.zeros((1 << 14, self.choices), np.int64)
         self.length = np.zeros((1 << 14, self.choices), np.int32)
         self.score = np.zeros((1 << 14, self.choices))
@@ -38,6 +39,7 @@ class WordTable:
     def _learn(self, first: int) -> None:
         """Find the ids of all words numbered ``first`` or higher."""
         words = list(islice(reversed(self.number), len(self.number) - first))[::-1]
+        self.text_bytes += sum(map(sys.getsizeof, words)) + WORD_BYTES * len(words)
         places, scores, ends, flat = [], [], [self.used], []
         for row, word in enumerate(words, first):
             for place, (score, ids) in enumerate(self.find(word), row * self.choices):
@@ -56,7 +58,7 @@ class WordTable:
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The words' numbers, valid until the next call."""
-        if len(self.number) > MOST_WORDS:
+        if self.text_bytes + sum(a.nbytes for a in (self.ids, self.begin, self.length, self.score)) > MOST_BYTES:
             self._start()
         known = len(self.number)
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))

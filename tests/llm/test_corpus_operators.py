@@ -279,10 +279,13 @@ def test_segmentations_are_the_best_of_all(spark, docs):
         assert [s for s, _ in lattice.search(word)] == sorted(every(word.replace(" ", "▁")), reverse=True)[:3]
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in segment_documents(docs, model).collect():
-        assert lattice.decode(r.ids) == texts[r.doc_id]
+        assert r.decodes and lattice.decode(r.ids) == texts[r.doc_id]
         assert all(lattice.decode(apply_edits(r.ids, o.edits)) == texts[r.doc_id] and o.score <= r.score for o in r.others)
     for r in decode_segmentations(segment_documents(docs, model), model).collect():
         assert r.texts == [texts[r.doc_id]] * (1 + len(r.others))
+    _, ids, others = lattice.segment("read it back")
+    assert lattice.decodes("read it back", ids, others) and not lattice.decodes("read it backs", ids, others)
+    assert not lattice.decodes("read it back", ids, [(0.0, [(0, 1, others[0][1][0][2][:1])])])
 
 
 def test_every_document_is_read_back_from_its_segmentations(spark, sf001):
