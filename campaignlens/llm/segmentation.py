@@ -6,14 +6,16 @@ that score is the exact rest cost, so A* meets complete segmentations in
 order of their score and expands nothing else. A segmentation's score is the
 sum of its pieces' scores.
 
-No piece spans the start of a word, so a text's best segmentation joins the
-best ones of its words, and each distinct word is searched once. The next best
-texts differ from it in the words where a second choice costs least.
+A text is cut between all characters that stand next to each other in no piece,
+as no piece can lie across: at the start of a word, before a comma, within
+unusual words. Its best segmentation joins the best ones of these chunks, and each distinct chunk
+is searched once. The next best texts differ from it in the chunks where a
+second choice costs least.
 """
 
 from __future__ import annotations
 
-import re
+import sys
 from bisect import insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,8 +31,6 @@ from sentencepiece import SentencePieceProcessor
 from campaignlens.llm.word_table import WordTable
 
 SPACE = "▁"
-# A run of spaces goes with the word after it. No piece of the model has a line feed.
-WORDS = re.compile(r" *[^ \n]+|\n| +")
 SCHEMA = (
     "doc_id long, n_pieces long, score double, ids array<int>, "
     "others array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>, "
@@ -74,10 +74,26 @@ class PieceLattice:
                 self.pieces.add_word(piece, (len(piece), sp.get_score(i), (i,)))
                 lowest = min(lowest, sp.get_score(i))
         self.pieces.make_automaton()
+        pairs = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
+        paired = {c: i for i, c in enumerate(sorted({c for pair in pairs for c in pair}), 1)}
+        self.paired, self.adjoin = np.zeros(sys.maxunicode + 1, np.uint16), np.zeros((len(paired) + 1,) * 2, bool)
+        # A space mark that the text itself contains is in no piece.
+        self.paired[[ord(c.replace(SPACE, " ")) for c in paired]] = list(paired.values())
+        for one, other in pairs:
+            self.adjoin[paired[one], paired[other]] = True
         self.single = {piece for piece in self.pieces if len(piece) == 1}
         self.byte_score = lowest - 10
         self.table = WordTable(self.search, best)
 
+    def chunks(self, text: str | None) -> list[str]:
+        """A text, with a space before it, cut wherever no piece can lie across."""
+        if not text:
+            return []
+        spaced = f" {text}"
+        kinds = self.paired[np.frombuffer(spaced.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        cuts = (np.flatnonzero(~self.adjoin[kinds[:-1], kinds[1:]]) + 1).tolist()
+        return [spaced[a:b] for a, b in zip([0, *cuts], [*cuts, None], strict=True)]
+
     def search(self, word: str) -> list[tuple[float, list[int]]]:
         """Score and ids of the best segmentations of one word, best first."""
         shown = word.replace(" ", SPACE)
@@ -132,7 +148,7 @@ class PieceLattice:
     def segment(self, text: str | None) -> tuple[float, np.ndarray, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         """Score and ids of the best segmentation, and the next best as edits (start, length, ids) of it."""
         table = self.table
-        at = table.numbers(WORDS.findall(f" {text}") if text else [])
+        at = table.numbers(self.chunks(text))
         scores = table.score[at]
         score = float(scores[:, 0].sum())
         losses = scores[:, 0] - scores[:, 1] if self.best > 1 else np.zeros(0)
