@@ -102,6 +102,18 @@ def run_support_by_work_group(spark: SparkSession, source: str) -> DataFrame:
     return support.support_by_work_group(t, s.categories, s.on_bad_date)
 
 
+def run_signer_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Share of every campaign's signers still in the unit, by weeks since their first card."""
+    t, s = _setup(spark, source)
+    return support.signer_retention(t, s.categories, s.as_of, s.on_bad_date)
+
+
+def run_work_groups_over_time(spark: SparkSession, source: str) -> DataFrame:
+    """Headcount of every work group on every Monday from the default start date to today."""
+    t, s = _setup(spark, source)
+    return support.work_groups_over_time(t, s.categories, s.start_date, s.as_of)
+
+
 def run_contact_list_changes(spark: SparkSession, source: str) -> DataFrame:
     """What changed on the contact list of all campaigns since the list in ``stored_contact_list``."""
     t, s = _setup(spark, source)
@@ -472,6 +484,12 @@ def run_outside_name_matches(spark: SparkSession, source: str) -> DataFrame:
     return matching.outside_name_matches(load_tables(spark, source), names)
 
 
+def run_close_name_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Names of the table ``outside_names`` that their campaign knows only with one typo."""
+    names = spark.read.parquet(table_path(source, "outside_names"))
+    return matching.close_name_matches(load_tables(spark, source), names, stored_steps(new_output_dir(spark, "close_name_matches")))
+
+
 # ------------------------------------------------------------------ hire dates
 
 

@@ -20,12 +20,15 @@ from campaignlens.plans.settings import ReportSettings
 from campaignlens.plans.storage import (
     DONE_DIR,
     StoredRun,
+    current_run,
     finished,
     mark_finished,
+    new_output_dir,
     open_run,
     read_partitioned,
     run_per_campaign,
     stage,
+    stored_steps,
     write_partitioned,
 )
 from campaignlens.sources.crm import TABLE_NAMES, CrmTables, table_path, table_scan
@@ -265,16 +268,51 @@ def all_campaign_ids(t: CrmTables) -> list[int]:
     return sorted(int(r["id"]) for r in t.campaigns.select("id").distinct().collect())
 
 
+def store_by_campaign(spark: SparkSession, out: str, settings: dict, rows: DataFrame, order: list[str]) -> StoredRun:
+    """Store ``rows`` partitioned by campaign as a finished run of its own, each campaign in ``order``, NULLs last."""
+    run = open_run(spark, out, settings, resume=False)
+    if order:
+        write_partitioned(rows.orderBy("campaign_id", *map(F.asc_nulls_last, order)), run.path)
+    else:
+        write_partitioned(rows, run.path, rebalance=True)
+    run.finish()
+    return run
+
+
 def _stored_by_campaign(
     t: CrmTables, s: ReportSettings, job: str, rows: DataFrame, out: str, columns: list[str], order: list[str]
 ) -> DataFrame:
     """Store ``rows`` partitioned by campaign as a run of its own and read them back in order."""
-    run = open_run(t.spark, out, {"job": job, **settings_record(s)}, resume=False)
-    write_partitioned(rows, run.path, rebalance=True)
-    run.finish()
+    run = store_by_campaign(t.spark, out, {"job": job, **settings_record(s)}, rows, order)
     return read_partitioned(t.spark, run.path, rows.select(*columns).schema, order)
 
 
+def remove_replaced_lists(replaced: StoredRun) -> DataFrame:
+    """Delete a contact list that this process stored and a newer run has replaced; tell what is gone per campaign.
+
+    ``rows_deleted`` and ``rows_kept`` count rows, ``people_erased`` the people of deleted rows whom the newest
+    list has in no campaign, so that no stored list holds their details any more. A run that is unfinished or
+    the newest, or was deleted before, is left alone.
+    """
+    spark, out = replaced.spark, replaced.out
+    newest = current_run(spark, out)
+    columns = "campaign_id long, entity_id long"
+    kept = spark.read.schema(columns).option("basePath", newest).parquet(newest)
+    old = spark.createDataFrame([], columns)
+    if replaced.is_replaced():
+        old = spark.read.schema(columns).option("basePath", replaced.path).parquet(replaced.path)
+    erased = old.join(kept.select("entity_id"), "entity_id", "left_anti").distinct()
+    # Stored, as the rows that it counts are deleted next.
+    gone = stored_steps(new_output_dir(spark, "replaced-lists"))(
+        old.groupBy("campaign_id").agg(F.count("*").alias("rows_deleted"))
+        .join(erased.groupBy("campaign_id").agg(F.count("entity_id").alias("people_erased")), "campaign_id", "left")
+    )
+    replaced.remove_if_replaced()
+    left = kept.groupBy("campaign_id").agg(F.count("*").alias("rows_kept"))
+    numbers = ["rows_deleted", "rows_kept", "people_erased"]
+    return gone.join(left, "campaign_id", "full").fillna(0, numbers).select("campaign_id", *numbers)
+
+
 def _in_batch(df: DataFrame, batch: list[int]) -> DataFrame:
     return df.where(F.col("campaign_id").isin(batch))
 

@@ -114,6 +114,11 @@ def mark_finished(spark: SparkSession, out: str, keys: Iterable, fp: str, folder
         ).json(f"{out}/{folder}")
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass
 class StoredRun:
     """One run's folder below an output folder."""
@@ -123,6 +128,7 @@ class StoredRun:
     name: str
     fingerprint: str
     staged: list[str] = field(default_factory=list)
+    made_here: bool = False  # by this process, which may then delete it
 
     @property
     def path(self) -> str:
@@ -132,10 +138,20 @@ class StoredRun:
         """Make this the current result and remove the inputs that this process staged for it."""
         mark_finished(self.spark, self.out, [self.name], self.fingerprint, FINISHED_RUNS)
         for path in self.staged:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete(self.spark, path)
         self.staged.clear()
 
+    def is_replaced(self) -> bool:
+        """Whether this process made and finished the run and a newer one is finished too."""
+        done = finished(self.spark, self.out, self.fingerprint, FINISHED_RUNS)
+        return self.made_here and self.name in done and current_run(self.spark, self.out) != self.path
+
+    def remove_if_replaced(self) -> None:
+        """Delete the run's results if `is_replaced`, once."""
+        if self.is_replaced():
+            _delete(self.spark, self.path)
+            self.made_here = False
+
     def abandon(self) -> None:
         """Let the next run start anew instead of taking this one up."""
         mark_finished(self.spark, self.out, [self.name], self.fingerprint, ABANDONED_RUNS)
@@ -150,7 +166,7 @@ def open_run(spark: SparkSession, out: str, settings: dict, resume: bool = True)
             return StoredRun(spark, out, max(stopped), fp)
     name = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     mark_finished(spark, out, [name], fp, STARTED_RUNS)
-    return StoredRun(spark, out, name, fp)
+    return StoredRun(spark, out, name, fp, made_here=True)
 
 
 def current_run(spark: SparkSession, out: str) -> str:
@@ -162,6 +178,13 @@ def current_run(spark: SparkSession, out: str) -> str:
     return f"{out}/{newest}"
 
 
+def replaced_runs(spark: SparkSession, out: str) -> list[str]:
+    """Folders of finished runs below ``out`` that a newer one has replaced, for whoever looks after the storage to delete."""
+    newest, markers = current_run(spark, out), _markers(spark, f"{out}/{FINISHED_RUNS}")
+    names = sorted({r.key for r in markers.select("key").distinct().collect()})
+    return [f"{out}/{name}" for name in names if f"{out}/{name}" != newest]
+
+
 def run_per_campaign(
     spark: SparkSession,
     compute: Callable[[list[int]], DataFrame],

@@ -10,7 +10,8 @@ import datetime as _dt
 import pytest
 
 from campaignlens.plans import jobs
-from campaignlens.plans.reports import shared_name_keys
+from campaignlens.plans.reports import campaign_roster, shared_name_keys
+from campaignlens.plans.settings import resolve_settings
 from campaignlens.sources.crm import load_tables, table_path
 from crm_builder import CrmBuilder
 
@@ -34,6 +35,15 @@ def folder(spark, tmp_path_factory):
     b.log(3, 1, tags["not_in_unit"])
     b.log(3, 1, tags["not_in_unit"], deleted="2024-09-01")
     b.log(4, 2, tags["do_not_contact"])
+    b.log(4, 2, b.tag("a later name", "do_not_contact"))
+    b.log(4, 1, b.tag("never call", "do_not_contact"))
+    b.log(4, 1, b.tag(None, "not_in_unit"))
+    b.email(1, "a@x", created="2024-01-01")
+    b.email(1, "a@x", created="2024-02-01")
+    b.email(1, "b@x")
+    b.email(2, "c@x", status="bad")
+    b.phone(2, "555-0100")
+    b.phone(4, "555-0101")
     b.log(1, 1, tags["shift"], notes=("no date",))
     out = str(tmp_path_factory.mktemp("built") / "tables")
     built = b.tables(spark)
@@ -47,20 +57,36 @@ def values(df, *columns):
 
 
 def test_rows_are_read_filtered_and_projected(spark, folder):
-    assert jobs.run_table_scan(spark, folder).count() == 8
-    assert jobs.run_filter_in_list(spark, folder).count() == 4
+    assert jobs.run_table_scan(spark, folder).count() == 11
+    assert values(jobs.run_filter_in_list(spark, folder), "entity_id", "campaign_id") == [(1, 1), (2, 1), (3, 1), (4, 2)]
     assert values(jobs.run_filter_equals(spark, folder), "taggable_id") == [(2,), (3,)]
     assert values(jobs.run_require_not_null(spark, folder), "id") == [(1,), (2,), (4,)]
-    assert {r[0] for r in jobs.run_project_columns(spark, folder).select("interact_id_for_lookups").collect()} <= set("abcd")
-    assert jobs.run_attach_parameters(spark, folder).count() == 3
-    assert jobs.run_reuse_subquery(spark, folder).count() > 0
+    people = jobs.run_project_columns(spark, folder)
+    assert people.columns == ["entity_id", "interact_id", "first_name", "last_name", "interact_id_for_lookups", "source"]
+    assert values(people, *people.columns) == [
+        (1, "a", "Ann", "Lee", "a", "entities"), (2, "b", "Bo", "Ray", "b", "entities"),
+        (3, "c", "Cy", None, "c", "entities"), (4, "d", "ANN", "Lee!", "d", "entities"),
+    ]
+    added = jobs.run_attach_parameters(spark, folder)
+    assert values(added, *added.columns) == [(i, D(2024, 6, 1), D(2025, 1, 6)) for i in (1, 2, 3)]
+
+
+def test_one_member_list_serves_both_kinds_of_contacts(spark, folder):
+    counts = jobs.run_reuse_subquery(spark, folder)
+    # The first member has two different addresses, the second only a bad one and a phone.
+    assert [tuple(x or 0 for x in r) for r in values(counts, *counts.columns)] == [(1, 2, 0), (2, 0, 1), (3, 0, 0)]
 
 
 def test_tags_of_people_and_campaigns(spark, folder):
-    assert jobs.run_tagged_people(spark, folder).count() == 1
-    assert jobs.run_pivot_tag_flags(spark, folder).count() == 2
+    left = jobs.run_tagged_people(spark, folder)
+    assert values(left, "id", "interact_id", "first_name", "last_name", "tag_name", "tag_date") == [
+        (3, "c", "Cy", None, "not_in_unit", D(2024, 8, 20)), (4, "d", "ANN", "Lee!", None, D(2024, 8, 20)),
+    ]
+    # The greatest name of both campaigns counts; a tag without a name gives none.
+    flags = jobs.run_pivot_tag_flags(spark, folder)
+    assert values(flags, *flags.columns) == [(3, None, "not_in_unit"), (4, "never call", None)]
     counts = jobs.run_zero_fill(spark, folder)
-    assert values(counts, *counts.columns) == [(1, 1), (2, 0)]
+    assert values(counts, *counts.columns) == [(1, 2), (2, 0)]
 
 
 def test_only_unreadable_dates_on_live_date_tags_are_quarantined(spark, folder):
@@ -85,6 +111,16 @@ def test_every_campaign_gets_its_own_report(spark, folder):
     assert {(r.campaign_id, r.interact_id) for r in jobs.run_name_index_by_campaign(spark, folder).collect()} >= {(1, "a"), (2, "d")}
 
 
+def test_rosters_of_all_campaigns_are_the_single_rosters(spark, folder):
+    stored = jobs.run_campaign_roster_by_campaign(spark, folder)
+    t = load_tables(spark, folder)
+    categories = resolve_settings(t).categories
+    for campaign, members in ((1, 3), (2, 1)):
+        one = campaign_roster(t, campaign, categories, "null")
+        own = stored.where(stored.campaign_id == campaign)
+        assert values(own, *one.columns) == values(one, *one.columns) and own.count() == members
+
+
 def test_shared_name_keys_list_people_not_pairs(spark, folder):
     got = shared_name_keys(load_tables(spark, folder), 1, 2)
     assert values(got.where("simplified_name = 'annlee'"), "campaign_id", "interact_id") == [(1, "a"), (2, "d")]
