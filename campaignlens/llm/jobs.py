@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of near-duplicates and whether it is the one to keep."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, folder, "documents")).drop("version")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

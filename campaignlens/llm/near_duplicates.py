@@ -104,6 +104,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         bands[i] = row
             yield pd.DataFrame({
                 "id": part["doc_id"].astype("Int64").to_numpy(object, na_value=None),
+                "version": part["version"],
                 "n": [len(s) for s in sets],
                 "key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 "bands": bands,
@@ -118,10 +119,17 @@ def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (id, pivot) with the full sets of both, as ``own`` and ``other``."""
+    """Pairs (id, pivot) with the full sets of both, as ``own`` and ``other``.
+
+    A pivot may have a large share of all pairs. They are dealt to as many
+    blocks as there are shuffle partitions, each with a copy of the pivot's set.
+    """
+    blocks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pairs.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     own = sets.select("id", F.col("set").alias("own"))
     other = sets.select(F.col("id").alias("pivot"), F.col("set").alias("other"))
-    return pairs.join(own, "id").join(other, "pivot")
+    copies = dealt.select("pivot", "block").distinct().join(other, "pivot")
+    return dealt.join(own, "id").join(copies, ["pivot", "block"]).drop("block")
 
 
 def _linked(common: Column, n: Column, m: Column) -> Column:
@@ -198,12 +206,14 @@ def _merge_bands(members: DataFrame, sets: DataFrame, keep: Callable[[DataFrame]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept, one row per row of ``docs``.
+    """doc_id, n_shingles, component_id, kept and version, one row per row of ``docs``.
 
     ``component_id`` is the smallest doc_id of the component and ``kept`` marks
     that document. Null and blank texts have no shingles and are linked with
-    nothing. A row without doc_id is kept, in no component. Only ``doc_id`` and
-    ``text`` are read. Intermediate tables go to the shared folder of the session.
+    nothing. A row without doc_id is kept, in no component. Ids should be unique:
+    of rows that share one, each text is judged by itself, and ``version``, a hash
+    of the text, tells them apart; equal rows are one document. Only ``doc_id``
+    and ``text`` are read. Intermediate tables go to the shared folder of the session.
     """
     folder, count = new_output_dir(docs.sparkSession, "near-duplicates"), iter(range(10**9))
 
@@ -212,8 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = keep(rows.mapInPandas(_sketch, "id long, n long, key binary, bands array<long>"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
+    sketches = keep(rows.mapInPandas(_sketch, "id long, version long, n long, key binary, bands array<long>"))
     usable = sketches.where("id is not null and key is not null")
     unique = usable.groupBy("key").agg(F.min(F.struct("id", "n", "bands")).alias("one"))
     spread = unique.select("one.id", "one.n", F.explode("one.bands").alias("band"))
@@ -234,10 +244,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("n").alias("n_shingles"),
         component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
+        "version",
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without all but one document of each component, columns unchanged."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """The rows of ``docs`` without all but one document of each component, columns unchanged.
+
+    Of two texts with one doc_id, only the one that has a copy elsewhere goes.
+    """
+    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("version").alias("dropped_version")).distinct()
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["dropped_version"])
+    return docs.join(dropped, same, "left_anti")
