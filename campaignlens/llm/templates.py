@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.plans.storage import new_output_dir
+from campaignlens.plans.storage import new_output_dir, stored_steps
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[/!?][^>]*>|([^<]+|<)", re.S
@@ -261,7 +261,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
     counted where they lie and never gathered. Tokens on a quarter of the pages
     are at most four times as many as an average page has, however many pages
     there are. Layout 0 stands for all pages of a host. The classes are stored,
-    as both they and those of single layouts are made in one pass.
+    as both they and those of single layouts are made in one pass. So is the
+    result: knowing its size, Spark broadcasts it to the pages or splits the pages of a large host.
     """
     seen = pages.where("host <> ''").mapInPandas(
         _occurrences, "host string, layout long, token long, vector long, place double, content long"
@@ -281,12 +282,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
     )
     large = classes.where((F.size("members") >= CLASS_TOKENS) | (F.col("members")[0]["token"] >= NAMED))
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("pages")).alias("rank"), "begin", "end", "members")))
-    folder = f"{new_output_dir(pages.sparkSession, 'page-templates')}/templates"
-    large.groupBy("host", "layout").agg(ranked.alias("template")).write.parquet(folder)
-    stored = pages.sparkSession.read.parquet(folder)
+    keep = stored_steps(new_output_dir(pages.sparkSession, "page-templates"))
+    stored = keep(large.groupBy("host", "layout").agg(ranked.alias("template")))
     own = stored.where("layout <> 0").withColumnRenamed("template", "own")
     shared = stored.where("layout = 0").select("host", F.col("template").alias("shared"))
-    return sizes.join(shared, "host", "left").join(own, ["host", "layout"], "left").select("host", "layout", "shared", "own")
+    return keep(sizes.join(shared, "host", "left").join(own, ["host", "layout"], "left").select("host", "layout", "shared", "own"))
 
 
 def nested_classes(template: list) -> list[list[int]]:
