@@ -27,7 +27,7 @@ from campaignlens.operators import members as member_ops
 from campaignlens.operators import names as name_ops
 from campaignlens.operators import tags as tag_ops
 from campaignlens.operators import timeline as time_ops
-from campaignlens.plans import matching, reports, runs, support
+from campaignlens.plans import history, matching, reports, runs, support
 from campaignlens.plans.settings import ReportSettings, resolve_settings
 from campaignlens.plans.storage import new_output_dir, stored_steps
 from campaignlens.sources.crm import CrmTables, load_tables, stream_path, table_path, table_scan
@@ -484,6 +484,21 @@ def run_outside_name_matches(spark: SparkSession, source: str) -> DataFrame:
     return matching.outside_name_matches(load_tables(spark, source), names)
 
 
+def run_merged_people(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The tables stored again with duplicate records merged; one row per person."""
+    out = output or new_output_dir(spark, "merged_people")
+    return matching.merged_people(load_tables(spark, source), out, stored_steps(new_output_dir(spark, "merged_people_steps")))
+
+
+def run_paths_to_exit(spark: SparkSession, source: str) -> DataFrame:
+    """Sequences of issues, events and card signings that people had before they left."""
+    t, s = _setup(spark, source)
+    named = F.lower(F.trim("name")).isin("issues", "events")
+    steps = [r.id for r in t.tag_categories.where(named).select("id").collect()]
+    keep = stored_steps(new_output_dir(spark, "paths_to_exit"))
+    return history.paths_to_exit(t, s.categories.not_in_unit, [*steps, s.categories.authorization_card], keep)
+
+
 def run_close_name_matches(spark: SparkSession, source: str) -> DataFrame:
     """Names of the table ``outside_names`` that their campaign knows only with one typo."""
     names = spark.read.parquet(table_path(source, "outside_names"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.names import display_key, simplified_name
 from campaignlens.operators.components import star_components
 from campaignlens.plans.reports import name_key_rows
-from campaignlens.sources.crm import CrmTables
+from campaignlens.sources.crm import CrmTables, table_path
 
 
 def duplicate_people(t: CrmTables, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -36,6 +36,41 @@ def duplicate_people(t: CrmTables, keep: Callable[[DataFrame], DataFrame]) -> Da
     return placed.join(several, "person_id").select(F.col("id").alias("entity_id"), "person_id", "records")
 
 
+# The tables that refer to people, with the column that does.
+REFERENCES = {
+    "campaigns_entities": ("entity_id", "memberships"),
+    "taggable_logbook": ("taggable_id", "logbook_rows"),
+    "emails": ("owner_id", "email_rows"),
+    "phone_numbers": ("owner_id", "phone_rows"),
+}
+
+
+def merged_people(t: CrmTables, out: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the CRM tables below ``out`` with every person's records merged into one; one row per person.
+
+    The record with the smallest id stays and takes what it lacks from the next
+    ones. Rows of other tables that refer to a merged record then refer to the
+    one that stays; nothing else in them changes. ``keep`` stores a DataFrame
+    and returns it read back.
+    """
+    spark = t.spark
+    moved = keep(duplicate_people(t, keep).where("entity_id <> person_id").select(F.col("entity_id").alias("merged_id"), "person_id"))
+    columns = [c for c in t.entities.columns if c != "id"]
+    placed = t.entities.join(moved, F.col("id") == F.col("merged_id"), "left").withColumn("person", F.coalesce("person_id", "id"))
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct("id", c)))[c].alias(c) for c in columns]
+    people = keep(placed.groupBy(F.col("person").alias("id")).agg(*first, F.count("*").alias("records")))
+    people.select("id", *columns).write.parquet(table_path(out, "entities"))
+    counted = people
+    for name, (column, rows) in REFERENCES.items():
+        table = t.table(name)
+        owner = F.coalesce("person_id", column).alias(column)
+        joined = table.join(moved, F.col(column) == F.col("merged_id"), "left")
+        joined.select(*(owner if c == column else c for c in table.columns)).write.parquet(table_path(out, name))
+        stored = spark.read.parquet(table_path(out, name))
+        counted = counted.join(stored.groupBy(F.col(column).alias("id")).agg(F.count("*").alias(rows)), "id", "left")
+    return counted.fillna(0, [rows for _, rows in REFERENCES.values()])
+
+
 def _known_names(t: CrmTables) -> DataFrame:
     """The name index of every campaign, without people who lack an external id."""
     index = name_key_rows(t, None).where(F.col("interact_id").isNotNull())

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from campaignlens.plans import runs
-from campaignlens.plans.matching import close_name_matches
+from campaignlens.plans.history import paths_to_exit
+from campaignlens.plans.matching import REFERENCES, close_name_matches, merged_people
 from campaignlens.plans.settings import resolve_settings
 from campaignlens.plans.storage import StoredRun, current_run, open_run, replaced_runs, stored_steps
 from campaignlens.plans.support import signer_retention, work_groups_over_time
@@ -153,3 +154,51 @@ def test_only_replaced_lists_are_deleted(spark, mill, tmp_path):
     assert rows(spark.read.parquet(current_run(spark, out)).select(*columns)) == kept
     assert rows(runs.remove_replaced_lists(older)) == [(1, 0, 50, 0), (2, 0, 50, 0)]
 
+
+
+def test_paths_equal_trying_every_sequence(spark, tmp_path):
+    pick, b = random.Random(3), CrmBuilder()
+    steps = [b.tag("Pay", "shift"), b.tag("Rally", "department"), b.tag("card", "authorization_card")]
+    gone, ignored = b.tag("quit", "not_in_unit"), b.tag("x", "subprocess")
+    seen: dict = {}
+    for person in range(60):
+        days, left = [], pick.choice([None, pick.randint(2, 9)])
+        for _ in range(pick.randint(1, 6)):
+            days.append((pick.randint(1, 9), pick.choice(steps)))
+            b.log(person, 1, days[-1][1], created=f"2024-09-0{days[-1][0]}")
+        b.log(person, 1, ignored, created="2024-09-01")
+        b.log(person, 1, steps[0], created="2024-09-01", deleted="2024-09-02")
+        if left:
+            b.log(person, 1, gone, created=f"2024-09-0{left}")
+            b.log(person, 1, gone, created="2024-09-09")
+        days = sorted({d for d in days if not left or d[0] < left})
+        paths = {(x[1],) for x in days} | {(x[1], y[1]) for x in days for y in days if x[0] < y[0]}
+        paths |= {(x[1], y[1], z[1]) for x in days for y in days for z in days if x[0] < y[0] < z[0]}
+        for path in paths:
+            seen.setdefault(path, [0, 0])[not left] += 1
+    expected = {(*path, None, None)[:3] + (a, c, a / (a + c)) for path, (a, c) in seen.items() if a >= 2}
+    categories = [CATEGORIES.shift, CATEGORIES.department, CATEGORIES.authorization_card]
+    got = rows(paths_to_exit(b.tables(spark), CATEGORIES.not_in_unit, categories, stored_steps(str(tmp_path)), min_leavers=2))
+    assert len(got) == len(expected) and set(got) == expected and any(r[2] for r in got)
+
+
+def test_merged_people_keep_all_that_refers_to_them(spark, tmp_path):
+    b = CrmBuilder()
+    b.person(2, None, "Lee", interact_id="a", nickname="")
+    b.person(5, "Ann", "Leigh", interact_id="a", nickname="Annie", suffix="Jr")
+    b.person(7, "Bo", "Ray")
+    for person in (2, 5, 5, 7, 99):
+        b.member(person, 1)
+    b.log(5, 1, b.tag("x", "shift"), deleted="2024-09-01")
+    b.email(5, "a@x")
+    b.phone(99, "555-0100")
+    t, out = b.tables(spark), str(tmp_path / "merged")
+    got = merged_people(t, out, stored_steps(str(tmp_path / "steps")))
+    assert [tuple(r)[:7] + tuple(r)[8:] for r in got.orderBy("id").collect()] == [
+        (2, "a", "Ann", None, "Lee", "", "Jr", 2, 3, 1, 1, 0), (7, None, "Bo", None, "Ray", None, None, 1, 1, 0, 0, 0),
+    ]
+    stored = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in ("entities", *REFERENCES)}
+    assert rows(stored["entities"]) == rows(got.select(*t.entities.columns))
+    assert rows(stored["campaigns_entities"].select("entity_id")) == [(2,), (2,), (2,), (7,), (99,)]
+    assert rows(stored["phone_numbers"]) == rows(t.table("phone_numbers"))
+    assert stored["taggable_logbook"].columns == t.table("taggable_logbook").columns
