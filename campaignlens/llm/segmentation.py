@@ -31,6 +31,7 @@ from sentencepiece import SentencePieceProcessor
 from campaignlens.llm.word_table import WordTable
 
 SPACE = "▁"
+TABLE_BYTES = 320_000_000  # per worker; a chunk that is forgotten is searched again
 SCHEMA = (
     "doc_id long, n_pieces long, score double, ids array<int>, "
     "others array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>, "
@@ -83,7 +84,7 @@ class PieceLattice:
             self.adjoin[paired[one], paired[other]] = True
         self.single = {piece for piece in self.pieces if len(piece) == 1}
         self.byte_score = lowest - 10
-        self.table = WordTable(self.search, best)
+        self.table = WordTable(self.search, best, TABLE_BYTES)
 
     def chunks(self, text: str | None) -> list[str]:
         """A text, with a space before it, cut wherever no piece can lie across."""

@@ -23,8 +23,8 @@ def _room(array: np.ndarray, need: int) -> np.ndarray:
 class WordTable:
     """Numbers words and holds up to ``choices`` scored id sequences of each in flat arrays."""
 
-    def __init__(self, find: Callable[[str], Iterable[tuple[float, Iterable[int]]]], choices: int = 1):
-        self.find, self.choices = find, choices
+    def __init__(self, find: Callable[[str], Iterable[tuple[float, Iterable[int]]]], choices: int = 1, most_bytes: int = MOST_BYTES):
+        self.find, self.choices, self.most_bytes = find, choices, most_bytes
         self._start()
 
     def _start(self) -> None:
@@ -58,7 +58,7 @@ class WordTable:
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The words' numbers, valid until the next call."""
-        if self.text_bytes + sum(a.nbytes for a in (self.ids, self.begin, self.length, self.score)) > MOST_BYTES:
+        if self.text_bytes + sum(a.nbytes for a in (self.ids, self.begin, self.length, self.score)) > self.most_bytes:
             self._start()
         known = len(self.number)
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
