@@ -31,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 from campaignlens.llm.word_table import WordTable
 
 SPACE = "▁"
-TABLE_BYTES = 320_000_000  # per worker; a chunk that is forgotten is searched again
+TABLE_BYTES = 240_000_000  # per worker; a chunk that is forgotten is searched again
 SCHEMA = (
     "doc_id long, n_pieces long, score double, ids array<int>, "
     "others array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>, "
