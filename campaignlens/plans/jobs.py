@@ -27,7 +27,7 @@ from campaignlens.operators import members as member_ops
 from campaignlens.operators import names as name_ops
 from campaignlens.operators import tags as tag_ops
 from campaignlens.operators import timeline as time_ops
-from campaignlens.plans import history, matching, reports, runs, support
+from campaignlens.plans import history, likelihood, matching, reports, runs, support
 from campaignlens.plans.settings import ReportSettings, resolve_settings
 from campaignlens.plans.storage import new_output_dir, stored_steps
 from campaignlens.sources.crm import CrmTables, load_tables, stream_path, table_path, table_scan
@@ -41,6 +41,17 @@ def _setup(spark: SparkSession, source: str, **overrides) -> tuple[CrmTables, Re
     return t, resolve_settings(t, **overrides)
 
 
+def _issues_and_events(t: CrmTables) -> list[int]:
+    """Ids of the categories for issues people raised and events they came to."""
+    named = F.lower(F.trim("name")).isin("issues", "events")
+    return [r.id for r in t.tag_categories.where(named).select("id").collect()]
+
+
+def _work_groups(s: ReportSettings) -> list[int]:
+    """Ids of the categories that say where, when and as what people work."""
+    return [c for name, c in s.categories.roster_dimensions().items() if name != "not_in_unit"]
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -493,10 +504,16 @@ def run_merged_people(spark: SparkSession, source: str, output: str | None = Non
 def run_paths_to_exit(spark: SparkSession, source: str) -> DataFrame:
     """Sequences of issues, events and card signings that people had before they left."""
     t, s = _setup(spark, source)
-    named = F.lower(F.trim("name")).isin("issues", "events")
-    steps = [r.id for r in t.tag_categories.where(named).select("id").collect()]
     keep = stored_steps(new_output_dir(spark, "paths_to_exit"))
-    return history.paths_to_exit(t, s.categories.not_in_unit, [*steps, s.categories.authorization_card], keep)
+    return history.paths_to_exit(t, s.categories.not_in_unit, [*_issues_and_events(t), s.categories.authorization_card], keep)
+
+
+def run_signing_likelihood(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each member without a card is to sign, for planning whom to visit first."""
+    t, s = _setup(spark, source)
+    traits = [*_work_groups(s), *_issues_and_events(t)]
+    keep = stored_steps(new_output_dir(spark, "signing_likelihood"))
+    return likelihood.signing_likelihood(t, runs.all_campaign_ids(t), s.categories, traits, keep, s.on_bad_date)
 
 
 def run_close_name_matches(spark: SparkSession, source: str) -> DataFrame:
@@ -643,4 +660,16 @@ def run_weekly_attrition_stream(spark: SparkSession, source: str, output: str |
     )
 
 
+def run_exit_alerts_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Work groups that lose people fast, kept current from a logbook stream."""
+    from campaignlens.streaming.exit_alerts import read_exit_alerts, start_exit_alerts
+
+    t, s = _setup(spark, source)
+    out = output or new_output_dir(spark, "exit_alerts_stream")
+    start_exit_alerts(
+        t, stream_path(source, "taggable_logbook"), out, s.categories.not_in_unit, _work_groups(s), base_path=source
+    ).awaitTermination()
+    return read_exit_alerts(spark, out)
+
+
 __all__ = [name for name in dir() if name.startswith("run_")]

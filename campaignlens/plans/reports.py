@@ -123,10 +123,8 @@ def hire_date_report_rows(
 ) -> DataFrame:
     """Hire-date classification for the campaigns in scope (keeps ``campaign_id``)."""
     resolved = resolved_hire_dates(t, scope, hire_date_tag_id, on_bad_date)
-    exits = (
-        active_tags(t, scope, [exit_category_id])
-        .join(t.entities.select(F.col("id").alias("taggable_id")), "taggable_id", "left_semi")
-        .select("campaign_id", F.col("taggable_id").alias("id"), F.col("tag_name").alias("not_in_unit_tag"))
+    exits = active_tags(t, scope, [exit_category_id]).select(
+        "campaign_id", F.col("taggable_id").alias("id"), F.col("tag_name").alias("not_in_unit_tag")
     )
     joined = resolved.join(exits, ["campaign_id", "id"], "left")
     return joined.select(

@@ -17,7 +17,7 @@ from campaignlens.sources.crm import CrmTables
 SLOTS = [f"{kind}_{i}" for kind in ("email", "phone") for i in range(1, 5)]
 
 
-def _members_with_cards(t: CrmTables, memberships: DataFrame, cards: DataFrame) -> DataFrame:
+def members_with_cards(t: CrmTables, memberships: DataFrame, cards: DataFrame) -> DataFrame:
     """Distinct members of existing campaigns, each with ``signed`` 1 or 0."""
     people = t.entities.select(F.col("id").alias("entity_id"))
     campaigns = t.campaigns.select(F.col("id").alias("campaign_id"))
@@ -37,7 +37,7 @@ def campaign_support_summary(
     added = timestamp_to_date("created_at")
     memberships = t.memberships.where(added.isNull() | (added <= F.lit(as_of)))
     cards = card_dates(t, None, categories.authorization_card, on_bad_date).where(F.col("card_date") <= F.lit(as_of))
-    members = _members_with_cards(t, memberships, cards).groupBy("campaign_id").agg(
+    members = members_with_cards(t, memberships, cards).groupBy("campaign_id").agg(
         F.count("*").alias("members"), F.sum("signed").alias("signed_members")
     )
     exits = active_tags(t, None, [categories.not_in_unit]).where(added <= F.lit(as_of))
@@ -142,7 +142,7 @@ def support_by_work_group(t: CrmTables, categories: Categories, on_bad_date: str
     """
     dimensions = sorted(v for k, v in categories.roster_dimensions().items() if k != "not_in_unit")
     cards = card_dates(t, None, categories.authorization_card, on_bad_date).where("card_date is not null")
-    members = _members_with_cards(t, t.memberships, cards).withColumn(
+    members = members_with_cards(t, t.memberships, cards).withColumn(
         "tag_category_id", F.explode(F.array(*[F.lit(c).cast("bigint") for c in dimensions]))
     )
     tags = active_tags(t, None, dimensions).select(
