@@ -3,8 +3,8 @@
 Every run writes its results and staged inputs into a folder of its own below
 the output folder, so nothing of an earlier run, such as people who have asked
 not to be contacted since, can show up in a later one. A run that was stopped
-is taken up again by the next one with the same settings: within a run, a
-small marker row per finished campaign or report tells what to skip. A
+is taken up again by the next one with the same settings: within a run, an
+empty marker file per finished campaign or report tells what to skip. A
 finished run is never taken up; the newest one is the current result.
 """
 
@@ -18,11 +18,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import count
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 PROGRESS_DIR = "_progress"
 DONE_DIR = "_done"
@@ -86,37 +86,36 @@ def write_partitioned(
     )
 
 
-def _markers(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("key STRING, fingerprint STRING").json(path)
-    except AnalysisException:
-        return None
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path with the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
-def finished(spark: SparkSession, out: str, fp: str, folder: str = PROGRESS_DIR) -> set[str]:
-    """Keys marked finished under ``out`` with settings fingerprint ``fp``.
-
-    Markers are one row per finished campaign or report, so this reads a
-    handful of rows, never report data.
-    """
-    markers = _markers(spark, f"{out}/{folder}")
-    if markers is None:
+def _markers(spark: SparkSession, folder: str) -> set[tuple[str, str]]:
+    """Key and fingerprint of every marker in a folder, none where there is no folder."""
+    files, place = _located(spark, folder)
+    if not files.exists(place):
         return set()
-    rows = markers.where(F.col("fingerprint") == F.lit(fp)).select("key").distinct().collect()
-    return {r["key"] for r in rows}
+    names = (status.getPath().getName() for status in files.listStatus(place))
+    return {tuple(map(unquote, name.split("="))) for name in names}
+
+
+def finished(spark: SparkSession, out: str, fp: str, folder: str = PROGRESS_DIR) -> set[str]:
+    """Keys marked finished under ``out`` with settings fingerprint ``fp``."""
+    return {key for key, settings in _markers(spark, f"{out}/{folder}") if settings == fp}
 
 
 def mark_finished(spark: SparkSession, out: str, keys: Iterable, fp: str, folder: str = PROGRESS_DIR) -> None:
-    rows = [(str(k), fp) for k in keys]
-    if rows:
-        spark.createDataFrame(rows, "key STRING, fingerprint STRING").coalesce(1).write.mode(
-            "append"
-        ).json(f"{out}/{folder}")
+    """Leave an empty file per key, named for key and fingerprint: it is there or not, and needs no Spark job."""
+    for key in keys:
+        files, place = _located(spark, f"{out}/{folder}/{quote(str(key), safe='')}={quote(fp, safe='')}")
+        files.create(place, True).close()
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    files, place = _located(spark, path)
+    files.delete(place, True)
 
 
 @dataclass
@@ -171,18 +170,17 @@ def open_run(spark: SparkSession, out: str, settings: dict, resume: bool = True)
 
 def current_run(spark: SparkSession, out: str) -> str:
     """The folder of the newest finished run below ``out``, whatever its settings."""
-    markers = _markers(spark, f"{out}/{FINISHED_RUNS}")
-    newest = markers.agg(F.max("key")).first()[0] if markers is not None else None
-    if newest is None:
+    names = [name for name, _ in _markers(spark, f"{out}/{FINISHED_RUNS}")]
+    if not names:
         raise FileNotFoundError(f"no finished run in {out}")
-    return f"{out}/{newest}"
+    return f"{out}/{max(names)}"
 
 
 def replaced_runs(spark: SparkSession, out: str) -> list[str]:
     """Folders of finished runs below ``out`` that a newer one has replaced, for whoever looks after the storage to delete."""
-    newest, markers = current_run(spark, out), _markers(spark, f"{out}/{FINISHED_RUNS}")
-    names = sorted({r.key for r in markers.select("key").distinct().collect()})
-    return [f"{out}/{name}" for name in names if f"{out}/{name}" != newest]
+    newest = current_run(spark, out)
+    runs = sorted(f"{out}/{name}" for name, _ in _markers(spark, f"{out}/{FINISHED_RUNS}"))
+    return [run for run in runs if run != newest]
 
 
 def run_per_campaign(
