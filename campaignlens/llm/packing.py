@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from campaignlens.llm.word_bpe import shared_encoder
 
 CAPACITY = 4096
-GROUP_DOCUMENTS = 2048
+GROUP_DOCUMENTS, GROUP_BYTES = 2048, 16 << 20
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -127,7 +127,12 @@ def _pack_group(vocabulary: str, end_id: int, capacity: int, with_ids: bool) ->
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = CAPACITY, with_ids: bool = True
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int = 2,
+    capacity: int = CAPACITY,
+    with_ids: bool = True,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """One row per piece of a document: where it begins, its sequence and its place there.
 
@@ -136,8 +141,11 @@ def pack_documents(
     a piece's ids as little-endian unsigned 32-bit numbers, or null without
     ``with_ids``. Rows with a repeated or null doc_id are packed each by
     themselves; an empty table gives no rows. Other columns are not read.
+    A group has about ``group_bytes`` of text at most, so where texts are long
+    it has fewer documents; all of one text is in the same group.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    groups = max(1, -(-rows.count() // GROUP_DOCUMENTS))
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-count // GROUP_DOCUMENTS), -(-size // group_bytes))
     dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)))
     return dealt.groupBy("bucket").applyInPandas(_pack_group(vocabulary, end_id, capacity, with_ids), PIECES)

@@ -133,6 +133,16 @@ def test_packed_ids_are_the_tokenizers_own(spark, docs):
     assert pack_documents(docs.limit(0), spec).count() == 0
 
 
+def test_long_texts_are_packed_in_smaller_groups(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat('long text ', 100)").alias("text"))
+    spec = jobs.vocabulary("word_bpe_49k.json")
+    for group_bytes, groups in ((40_000, 1), (4_000, 10)):
+        pieces = pack_documents(docs, spec, group_bytes=group_bytes)
+        held = pieces.groupBy("doc_id").agg(F.sum("length").alias("held"), F.first("doc_tokens").alias("tokens"))
+        assert held.where("held = tokens").count() == 40
+        assert groups // 2 < pieces.select(F.shiftright("sequence_id", 32)).distinct().count() <= groups
+
+
 @pytest.mark.parametrize("n", [1, 2, 17, 1000])
 def test_slots_are_a_permutation_that_can_be_undone(n):
     slots = training_order.permute(np.arange(n), n, key=9)
