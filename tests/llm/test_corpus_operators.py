@@ -10,13 +10,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from campaignlens.llm import jobs, quality_rules, training_order, warc
-from campaignlens.llm.chat_trees import escape, format_conversations, read_conversations, unescape
+from campaignlens.llm.chat_trees import escape, format_conversations, read_conversations, read_sequences, unescape, write_sequences
 from campaignlens.llm.near_duplicates import near_duplicates
 from campaignlens.llm.packing import pack, pack_documents
 from campaignlens.llm.segmentation import PieceLattice, apply_edits, decode_segmentations, segment_documents
@@ -272,6 +273,19 @@ def test_conversations_read_back_and_share_turns(spark):
     assert [(x.begin, x.end) for x in last.attends] == [(0, last.begin)] and tree.positions[last.begin] == last.begin
 
 
+def test_conversations_are_written_and_read_in_small_batches():
+    # Made-up chats: half of them are copies of one, the others begin each in their own way.
+    talks = {i: [{"role": "user", "text": f"{max(i, 1000)} " + "so it goes on " * 100}] for i in range(2000)}
+    ranks = jobs.vocabulary("byte_bpe_50k.tiktoken")
+    rows = pa.RecordBatch.from_pylist([{"conv_id": i, "turns": turns} for i, turns in talks.items()])
+    made = list(write_sequences(iter([rows]), ranks, 8192))
+    assert sum(b.num_rows for b in made) == 1000 and max(b.nbytes for b in made) < 2_500_000
+    whole = pa.Table.from_batches(made).combine_chunks().to_batches()
+    got = list(read_sequences(iter(whole), ranks))
+    assert max(b.nbytes for b in got) < 500_000
+    assert {r["conv_id"]: r["turns"][0]["text"] for b in got for r in b.to_pylist()} == {i: turns[0]["text"] for i, turns in talks.items()}
+
+
 def test_segmentations_are_the_best_of_all(spark, docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
